@@ -36,6 +36,25 @@ def current_rentals(rental: DataFrame) -> DataFrame:
     ).select(*RENTAL_COLUMNS)
 
 
+def record_rental(
+    spark, feed_path: str, inventory_id: int, customer_id: int, staff_id: int, now
+) -> DataFrame:
+    """Append one rental to the feed at ``feed_path`` and return it.
+
+    The id is one more than the feed's largest; rental_date, return_date and
+    last_update all carry the single instant ``now``. References are stored
+    as given and checked later by the new-rental reference check.
+    """
+    top = spark.read.parquet(feed_path).agg(F.max("rental_id")).first()[0]
+    row = spark.createDataFrame(
+        [((top or 0) + 1, now, inventory_id, customer_id, now, staff_id, now)],
+        "rental_id bigint, rental_date timestamp_ntz, inventory_id bigint, customer_id bigint, "
+        "return_date timestamp_ntz, staff_id bigint, last_update timestamp_ntz",
+    )
+    row.write.mode("append").parquet(feed_path)
+    return row
+
+
 def first_landings(rental: DataFrame) -> DataFrame:
     """(rental_id, first_landed): the least ``last_update`` among a rental's rows."""
     return rental.groupBy("rental_id").agg(F.min("last_update").alias("first_landed"))

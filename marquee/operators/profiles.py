@@ -80,3 +80,22 @@ def max_profile_id(profiles: DataFrame | None) -> int:
 
 def as_profiles(rows: DataFrame) -> DataFrame:
     return rows.select(*PROFILE_COLUMNS)
+
+
+def profile_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Stored profiles whose text or vector differs from a fresh rebuild.
+
+    (customer_id, text_matches, vector_matches); equality treats two NULLs as
+    equal. Customers without a stored profile are not reported.
+    """
+    rebuilt = fresh.select(
+        "customer_id",
+        F.col("all_rentals_description").alias("fresh_text"),
+        F.col("all_rentals_fulltext").alias("fresh_vector"),
+    )
+    compared = stored.join(rebuilt, "customer_id", "left").select(
+        "customer_id",
+        F.col("all_rentals_description").eqNullSafe(F.col("fresh_text")).alias("text_matches"),
+        F.col("all_rentals_fulltext").eqNullSafe(F.col("fresh_vector")).alias("vector_matches"),
+    )
+    return compared.where(~F.col("text_matches") | ~F.col("vector_matches"))
