@@ -104,6 +104,51 @@ def default_rank(is_null: Column, n_terms: Column, has_terms: Column) -> tuple[C
     return score, rank_key.cast("bigint")
 
 
+def _evidence_columns(hits_source: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys..., n_found, evidence) from rows carrying ``position`` and ``lexeme``."""
+    grouped = hits_source.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct("position", "lexeme"))).alias("hits")
+    )
+    return grouped.select(
+        *keys,
+        F.size(F.array_distinct(F.col("hits.lexeme"))).alias("n_found"),
+        F.expr(_PAIR_SUM_SQL).alias("evidence"),
+    )
+
+
+def film_upper_bounds(postings: DataFrame) -> DataFrame:
+    """(film_id, bound): a film's evidence when every one of its lexemes is queried.
+
+    Every pair term is non-negative, so no query's rank_key for the film can
+    exceed it.
+    """
+    return _evidence_columns(postings, ["film_id"]).select(
+        "film_id", F.col("evidence").alias("bound")
+    )
+
+
+def score_candidates(
+    candidates: DataFrame, qterms: DataFrame, postings: DataFrame, broadcast_postings: bool
+) -> DataFrame:
+    """Multi-lexeme scores of given (query_id, film_id) pairs that find two lexemes.
+
+    Each candidate meets its film's postings (a small side, broadcast when
+    the caller has checked its size) and keeps the positions whose lexeme is
+    in the query. Result: (query_id, film_id, score, rank_key).
+    """
+    side = F.broadcast(postings) if broadcast_postings else postings
+    hits = candidates.join(side, "film_id").join(qterms, ["query_id", "lexeme"], "left_semi")
+    scored = _evidence_columns(hits, ["query_id", "film_id"]).where(F.col("n_found") >= 2)
+    return scored.select(
+        "query_id",
+        "film_id",
+        F.greatest(
+            1 - F.exp(-F.col("evidence").cast("double") / F.lit(1e12)), F.lit(TINY_SCORE)
+        ).alias("score"),
+        F.col("evidence").alias("rank_key"),
+    )
+
+
 def scored_pairs(qterms: DataFrame, postings: DataFrame, broadcast_postings: bool) -> DataFrame:
     """Pairs that score above their rule's default: (query_id, film_id, score, rank_key).
 

@@ -18,9 +18,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.ranking import default_rank, scored_pairs
+from marquee.functions.ranking import (
+    default_rank,
+    film_upper_bounds,
+    score_candidates,
+    scored_pairs,
+)
 from marquee.operators.catalog import Catalog
 from marquee.plans.keys import dense_index
+from marquee.plans.storage import materialize
+
+# Films examined per query before the exact fallback, as growing prefixes of
+# the films ordered by their score bound.
+PRUNE_SLICES = (128, 1024)
 
 RANKED_SCHEMA = "query_id bigint, rank int, film_id bigint, score double, rank_key bigint"
 
@@ -125,12 +135,110 @@ def top_k_all(
     excluded: DataFrame | None,
     k: int,
     partitions: int,
+    slices: tuple[int, ...] = PRUNE_SLICES,
 ) -> DataFrame:
     """Best k films per query: (query_id, rank, film_id, score, rank_key).
 
     ``excluded`` holds (query_id, film_id) pairs a query may not return.
     Every query of ``qinfo`` gets min(k, films not excluded) rows.
+
+    Queries of two or more lexemes first go through ``_settle_by_bounds``;
+    the rest, and any query it cannot settle, take the full join.
     """
+    qinfo = materialize(qinfo)
+    settled = None
+    if slices:
+        multi = qinfo.where(~F.col("is_null") & (F.col("n_terms") >= 2)).select("query_id")
+        settled = _settle_by_bounds(catalog, qterms, multi, excluded, k, partitions, slices)
+    if settled is None:
+        return _top_k_full(catalog, qterms, qinfo, excluded, k, partitions)
+    done = settled.select("query_id").distinct()
+    rest_info = qinfo.join(done, "query_id", "left_anti")
+    rest_terms = qterms.join(done, "query_id", "left_anti")
+    rest_excluded = None if excluded is None else excluded.join(done, "query_id", "left_anti")
+    rest = _top_k_full(catalog, rest_terms, rest_info, rest_excluded, k, partitions)
+    return settled.unionByName(rest)
+
+
+def _settle_by_bounds(
+    catalog: Catalog,
+    qterms: DataFrame,
+    queries: DataFrame,
+    excluded: DataFrame | None,
+    k: int,
+    partitions: int,
+    slices: tuple[int, ...],
+) -> DataFrame | None:
+    """Exact top k for the queries that a prefix of high-bound films decides.
+
+    Films are ordered by their bound (the most evidence any query could
+    gather from them). Each query is scored exactly against a growing prefix
+    of that order; once its k-th best exact rank_key exceeds the bound of the
+    first film outside the prefix, no unexamined film can enter its top k and
+    the query is settled. Each query costs at most the prefix size times a
+    film's postings, whatever its profile's length. Returns the settled
+    queries' ranked rows, or None when nothing was settled.
+    """
+    bounds = film_upper_bounds(catalog.postings).withColumn("_neg", -F.col("bound"))
+    ranked = materialize(
+        dense_index(bounds, ["_neg", "film_id"], "bound_rank", partitions).select(
+            "bound_rank", "film_id", "bound"
+        )
+    )
+    n_ranked = ranked.count()
+    open_queries = materialize(queries)
+    order = Window.partitionBy("query_id").orderBy(F.desc("rank_key"), F.asc("film_id"))
+    scored = None
+    settled_rows = None
+    lo = 0
+    for size in slices:
+        hi = min(size, n_ranked)
+        if hi <= lo or open_queries.limit(1).count() == 0:
+            break
+        slots = open_queries.select(
+            "query_id",
+            F.explode(F.sequence(F.lit(lo + 1).cast("bigint"), F.lit(hi).cast("bigint"))).alias(
+                "bound_rank"
+            ),
+        )
+        candidates = slots.join(ranked.select("bound_rank", "film_id"), "bound_rank").drop("bound_rank")
+        if excluded is not None:
+            candidates = candidates.join(excluded, ["query_id", "film_id"], "left_anti")
+        open_terms = qterms.join(open_queries, "query_id", "left_semi")
+        fresh = score_candidates(
+            candidates, open_terms, catalog.postings, catalog.broadcast_postings
+        )
+        scored = materialize(
+            fresh if scored is None
+            else scored.join(open_queries, "query_id", "left_semi").unionByName(fresh)
+        )
+        best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        next_bound = ranked.where(F.col("bound_rank") == hi + 1).select("bound").collect()
+        kth = best.groupBy("query_id").agg(
+            F.count(F.lit(1)).alias("n"), F.min("rank_key").alias("kth_key")
+        )
+        decided = kth.where(F.col("n") == k)
+        if next_bound:
+            decided = decided.where(F.col("kth_key") > F.lit(next_bound[0][0]))
+        decided = materialize(decided.select("query_id"))
+        rows = best.join(decided, "query_id", "left_semi").select(
+            "query_id", F.col("rank").cast("int"), "film_id", "score", "rank_key"
+        )
+        settled_rows = rows if settled_rows is None else settled_rows.unionByName(rows)
+        open_queries = materialize(open_queries.join(decided, "query_id", "left_anti"))
+        lo = hi
+    return settled_rows
+
+
+def _top_k_full(
+    catalog: Catalog,
+    qterms: DataFrame,
+    qinfo: DataFrame,
+    excluded: DataFrame | None,
+    k: int,
+    partitions: int,
+) -> DataFrame:
+    """Best k films per query from the full lexeme join, with fill."""
     scored = scored_pairs(qterms, catalog.postings, catalog.broadcast_postings)
     if excluded is not None:
         excluded = excluded.select("query_id", "film_id").distinct()

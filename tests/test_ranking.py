@@ -125,3 +125,22 @@ def test_search_films_with_and_without_terms(spark, data_dir):
     assert all(r.similarity_score == 0.0 for r in empty)
     nothing = jobs.search_films(spark, root, None).collect()
     assert all(r.similarity_score is None for r in nothing)
+
+
+@pytest.mark.parametrize("slices", [(2, 8), (5,), (16, 64)])
+def test_bound_pruning_matches_full_join(spark, data_dir, slices):
+    from marquee.operators import recommend
+    from marquee.operators.feeds import current_rentals, rental_history
+    from marquee.sources.tables import Tables
+
+    t = Tables(spark, f"{data_dir}/sf0.01")
+    catalog = build_catalog(t.film)
+    history = rental_history(current_rentals(t.rental), t.inventory, t.patron, t.film)
+    history = history.where(F.col("customer_id") < 120)
+    qterms = recommend.profile_query_terms(history, catalog)
+    qinfo = recommend.profile_query_info(history, qterms)
+    seen = history.select(F.col("customer_id").alias("query_id"), "film_id")
+    cols = ["query_id", "rank", "film_id", "rank_key"]
+    pruned = recommend.top_k_all(catalog, qterms, qinfo, seen, 5, 8, slices).select(cols)
+    full = recommend.top_k_all(catalog, qterms, qinfo, seen, 5, 8, ()).select(cols)
+    assert sorted(map(tuple, pruned.collect())) == sorted(map(tuple, full.collect()))
