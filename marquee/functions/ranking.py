@@ -13,7 +13,9 @@ that applies:
   c(d) = 0.1 * sqrt(w(d)); rank_key = sum of round(1e12 * -ln(1 - c(d))) and
   score = max(1 - exp(-rank_key / 1e12), 1e-20).
 
-Sorting uses the integer rank_key, which sums exactly in any order and
+Pair evidence is summed by numpy over Arrow batches of position-sorted
+matches (``pair_sums``); the 85-entry evidence table makes the sums exact
+integers. Sorting uses the integer rank_key, which sums exactly in any order and
 separates films whose double scores saturate near 1. Pairs further apart than
 ``MAX_DISTANCE`` add nothing to the rounded evidence, so only nearby pairs are
 visited.
@@ -27,10 +29,18 @@ pairs.
 from __future__ import annotations
 
 import math
+import sys
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Ship this module to Python workers by value, like the stemmer.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SINGLE_TERM_NORM = 1.64493406685
 TINY_SCORE = 1e-20
 
@@ -53,22 +63,88 @@ def _evidence_horizon() -> int:
 MAX_DISTANCE = _evidence_horizon()
 EVIDENCE = [pair_evidence(d) for d in range(1, MAX_DISTANCE + 1)]
 
-_EVIDENCE_SQL = "array(" + ", ".join(f"{e}L" for e in EVIDENCE) + ")"
-
-# Sum of evidence over position pairs of different lexemes within MAX_DISTANCE;
-# ``hits`` is sorted by position and positions are distinct.
-_PAIR_SUM_SQL = f"""
-aggregate(
-  sequence(1, size(hits)),
-  cast(0 as bigint),
-  (acc, i) -> acc + aggregate(
-    filter(
-      slice(hits, i + 1, {MAX_DISTANCE}),
-      h -> h.position - hits[i - 1].position <= {MAX_DISTANCE}
-           and h.lexeme != hits[i - 1].lexeme),
-    cast(0 as bigint),
-    (a, h) -> a + element_at({_EVIDENCE_SQL}, h.position - hits[i - 1].position)))
-"""
+_EVIDENCE_BY_DISTANCE = np.array([0] + EVIDENCE, dtype=np.int64)
+
+PAIR_SUM_SCHEMA = (
+    "query_id bigint, film_id bigint, n_terms bigint, n_hits bigint, n_found bigint, "
+    "evidence bigint"
+)
+
+
+def _sum_pairs(hits: pd.DataFrame) -> pd.DataFrame:
+    """Evidence per (query_id, film_id) group of rows sorted by group, then position.
+
+    Offset j compares every hit with the j-th next one; positions in a group
+    are distinct and increasing, so offsets past MAX_DISTANCE add nothing and
+    the loop stops once no pair at an offset is close enough. Sums are int64.
+    """
+    q = hits["query_id"].to_numpy()
+    f = hits["film_id"].to_numpy()
+    p = hits["position"].to_numpy().astype(np.int64)
+    lex = pd.factorize(hits["lexeme"])[0]
+    n = len(hits)
+    starts = np.ones(n, dtype=bool)
+    starts[1:] = (q[1:] != q[:-1]) | (f[1:] != f[:-1])
+    gid = np.cumsum(starts) - 1
+    groups = int(gid[-1]) + 1
+    evidence = np.zeros(groups, dtype=np.int64)
+    for j in range(1, min(MAX_DISTANCE, n - 1) + 1):
+        same = gid[j:] == gid[:-j]
+        dist = p[j:] - p[:-j]
+        near = same & (dist <= MAX_DISTANCE)
+        if not near.any():
+            break
+        take = near & (lex[j:] != lex[:-j])
+        if take.any():
+            g = gid[:-j][take]
+            vals = _EVIDENCE_BY_DISTANCE[dist[take]]
+            cut = np.flatnonzero(np.r_[True, g[1:] != g[:-1]])
+            evidence[g[cut]] += np.add.reduceat(vals, cut)
+    pair_keys = np.unique(gid.astype(np.int64) * (int(lex.max()) + 1) + lex)
+    found = np.bincount(pair_keys // (int(lex.max()) + 1), minlength=groups)
+    first = np.flatnonzero(starts)
+    return pd.DataFrame(
+        {
+            "query_id": q[first],
+            "film_id": f[first],
+            "n_terms": hits["n_terms"].to_numpy()[first],
+            "n_hits": np.bincount(gid, minlength=groups).astype(np.int64),
+            "n_found": found.astype(np.int64),
+            "evidence": evidence,
+        }
+    )
+
+
+def _pair_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sum evidence over a partition's sorted hits, carrying a group across batches."""
+    carry = None
+    for batch in batches:
+        if carry is not None and len(carry):
+            batch = pd.concat([carry, batch], ignore_index=True)
+        if batch.empty:
+            continue
+        tail = (batch["query_id"] == batch["query_id"].iat[-1]) & (
+            batch["film_id"] == batch["film_id"].iat[-1]
+        )
+        carry = batch[tail.to_numpy()]
+        done = batch[~tail.to_numpy()]
+        if len(done):
+            yield _sum_pairs(done.reset_index(drop=True))
+    if carry is not None and len(carry):
+        yield _sum_pairs(carry.reset_index(drop=True))
+
+
+def pair_sums(matched: DataFrame) -> DataFrame:
+    """(query_id, film_id, n_terms, n_hits, n_found, evidence) per matched pair.
+
+    ``matched`` rows (query_id, film_id, n_terms, lexeme, position) must be
+    partitioned so that a (query_id, film_id) pair sits in one partition; they
+    are sorted within partitions and evaluated in Arrow batches with numpy.
+    """
+    ordered = matched.select(
+        "query_id", "film_id", "n_terms", "lexeme", "position"
+    ).sortWithinPartitions("query_id", "film_id", "position")
+    return ordered.mapInPandas(_pair_sums, PAIR_SUM_SCHEMA)
 
 
 def single_term_score(n_hits: Column) -> Column:
@@ -104,49 +180,17 @@ def default_rank(is_null: Column, n_terms: Column, has_terms: Column) -> tuple[C
     return score, rank_key.cast("bigint")
 
 
-def _evidence_columns(hits_source: DataFrame, keys: list[str]) -> DataFrame:
-    """(keys..., n_found, evidence) from rows carrying ``position`` and ``lexeme``."""
-    grouped = hits_source.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("position", "lexeme"))).alias("hits")
-    )
-    return grouped.select(
-        *keys,
-        F.size(F.array_distinct(F.col("hits.lexeme"))).alias("n_found"),
-        F.expr(_PAIR_SUM_SQL).alias("evidence"),
-    )
-
-
 def film_upper_bounds(postings: DataFrame) -> DataFrame:
     """(film_id, bound): a film's evidence when every one of its lexemes is queried.
 
     Every pair term is non-negative, so no query's rank_key for the film can
     exceed it.
     """
-    return _evidence_columns(postings, ["film_id"]).select(
-        "film_id", F.col("evidence").alias("bound")
-    )
-
-
-def score_candidates(
-    candidates: DataFrame, qterms: DataFrame, postings: DataFrame, broadcast_postings: bool
-) -> DataFrame:
-    """Multi-lexeme scores of given (query_id, film_id) pairs that find two lexemes.
-
-    Each candidate meets its film's postings (a small side, broadcast when
-    the caller has checked its size) and keeps the positions whose lexeme is
-    in the query. Result: (query_id, film_id, score, rank_key).
-    """
-    side = F.broadcast(postings) if broadcast_postings else postings
-    hits = candidates.join(side, "film_id").join(qterms, ["query_id", "lexeme"], "left_semi")
-    scored = _evidence_columns(hits, ["query_id", "film_id"]).where(F.col("n_found") >= 2)
-    return scored.select(
-        "query_id",
-        "film_id",
-        F.greatest(
-            1 - F.exp(-F.col("evidence").cast("double") / F.lit(1e12)), F.lit(TINY_SCORE)
-        ).alias("score"),
-        F.col("evidence").alias("rank_key"),
-    )
+    as_query = postings.select(
+        F.col("film_id").alias("query_id"), "film_id", F.lit(0).cast("bigint").alias("n_terms"),
+        "lexeme", "position",
+    ).repartition("film_id")
+    return pair_sums(as_query).select("film_id", F.col("evidence").alias("bound"))
 
 
 def scored_pairs(qterms: DataFrame, postings: DataFrame, broadcast_postings: bool) -> DataFrame:
@@ -155,9 +199,10 @@ def scored_pairs(qterms: DataFrame, postings: DataFrame, broadcast_postings: boo
     ``qterms`` is (query_id, lexeme), distinct; ``postings`` is
     (lexeme, film_id, position). When the postings are small enough to
     broadcast (the caller checks their size), query lexemes stay hash
-    partitioned by query_id and the per-pair aggregation and any later
-    per-query window run without another shuffle. Otherwise both sides
-    shuffle on lexeme and adaptive execution splits skewed lexemes.
+    partitioned by query_id and the per-pair evaluation runs where the join
+    produced its rows. Otherwise both sides shuffle on lexeme (adaptive
+    execution splits skewed lexemes) and the matches move to their query's
+    partition once.
     """
     sized = qterms.repartition("query_id").withColumn(
         "n_terms", F.count(F.lit(1)).over(Window.partitionBy("query_id"))
@@ -165,25 +210,14 @@ def scored_pairs(qterms: DataFrame, postings: DataFrame, broadcast_postings: boo
     if broadcast_postings:
         matched = sized.join(F.broadcast(postings), "lexeme")
     else:
-        matched = sized.join(postings, "lexeme")
-    per_pair = matched.groupBy("query_id", "film_id").agg(
-        F.first("n_terms").alias("n_terms"),
-        F.sort_array(F.collect_list(F.struct("position", "lexeme"))).alias("hits"),
-    )
-    with_counts = per_pair.select(
-        "query_id",
-        "film_id",
-        "n_terms",
-        "hits",
-        F.size("hits").alias("n_hits"),
-        F.size(F.array_distinct(F.col("hits.lexeme"))).alias("n_found"),
-    ).where((F.col("n_terms") == 1) | (F.col("n_found") >= 2))
+        matched = sized.join(postings, "lexeme").repartition("query_id")
+    with_counts = pair_sums(matched).where((F.col("n_terms") == 1) | (F.col("n_found") >= 2))
     raw = with_counts.select(
         "query_id",
         "film_id",
         "n_terms",
         F.when(F.col("n_terms") == 1, single_term_score(F.col("n_hits"))).alias("single"),
-        F.when(F.col("n_terms") >= 2, F.expr(_PAIR_SUM_SQL)).alias("evidence"),
+        F.when(F.col("n_terms") >= 2, F.col("evidence")).alias("evidence"),
     )
     return raw.select(
         "query_id",

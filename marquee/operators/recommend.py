@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 from marquee.functions.ranking import (
     default_rank,
     film_upper_bounds,
-    score_candidates,
     scored_pairs,
 )
-from marquee.operators.catalog import Catalog
+from marquee.operators.catalog import BROADCAST_POSTINGS_ROWS, Catalog
 from marquee.plans.keys import dense_index
 from marquee.plans.storage import materialize
 
@@ -195,19 +194,13 @@ def _settle_by_bounds(
         hi = min(size, n_ranked)
         if hi <= lo or open_queries.limit(1).count() == 0:
             break
-        slots = open_queries.select(
-            "query_id",
-            F.explode(F.sequence(F.lit(lo + 1).cast("bigint"), F.lit(hi).cast("bigint"))).alias(
-                "bound_rank"
-            ),
-        )
-        candidates = slots.join(ranked.select("bound_rank", "film_id"), "bound_rank").drop("bound_rank")
-        if excluded is not None:
-            candidates = candidates.join(excluded, ["query_id", "film_id"], "left_anti")
+        prefix = ranked.where(F.col("bound_rank").between(lo + 1, hi)).select("film_id")
+        prefix_postings = materialize(catalog.postings.join(prefix, "film_id", "left_semi"))
+        small = prefix_postings.count() <= BROADCAST_POSTINGS_ROWS
         open_terms = qterms.join(open_queries, "query_id", "left_semi")
-        fresh = score_candidates(
-            candidates, open_terms, catalog.postings, catalog.broadcast_postings
-        )
+        fresh = scored_pairs(open_terms, prefix_postings, small)
+        if excluded is not None:
+            fresh = fresh.join(excluded, ["query_id", "film_id"], "left_anti")
         scored = materialize(
             fresh if scored is None
             else scored.join(open_queries, "query_id", "left_semi").unionByName(fresh)
