@@ -37,9 +37,9 @@ from marquee.llm.near_dedup import STEP, STEP_BACK, mix, powers
 LENGTH = 50
 ANCHOR = 8
 #: Bytes of text that a task cuts at once, that a shard and a bucket of documents stand for,
-#: and that one suffix array holds.
+#: and that one suffix array holds. A shard's pieces overlap: they are three times its bytes.
 PART_BYTES = 1 << 21
-SHARD_BYTES = 1 << 22
+SHARD_BYTES = 3 << 19
 BUCKET_BYTES = 1 << 24
 ARRAY_BYTES = 1 << 22
 NO_ID = np.iinfo(np.int64).max
@@ -144,6 +144,11 @@ def parts(starts: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndar
         yield np.array(rows), np.array(begins), np.array(ends)
 
 
+def spread(keys: np.ndarray, parts: int) -> np.ndarray:
+    """A number under ``parts`` for each key, all about equally often."""
+    return (mix(keys.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+
+
 def deal_pieces(docs: DataFrame, shards: int, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,7 +167,8 @@ def deal_pieces(docs: DataFrame, shards: int, length: int) -> DataFrame:
                 settled = spans_of(
                     doc[known], sums[part][known], place[known], (place + size)[known]
                 )
-                shard = (value.astype(np.int64) * shards) >> 32
+                # Shared hashes are minima, so they are spread again.
+                shard = spread(value, shards)
                 sent = np.flatnonzero(~known)
                 sent = sent[np.argsort(shard[sent], kind="stable")]
                 cuts = np.flatnonzero(np.diff(shard[sent], prepend=-1))
@@ -272,7 +278,7 @@ def settle_shard(text, doc, check, start, size, length: int) -> np.ndarray:
     text, size = gather(text, at[own], size[own]), size[own]
     doc, check, start = doc[own], check[own], start[own]
     ends = np.cumsum(size)
-    owner = np.repeat(np.arange(len(size)), size)
+    owner = np.repeat(np.arange(len(size), dtype=np.int32), size)
     place = np.flatnonzero(np.arange(len(text)) + length <= ends[owner])
     hashes = string_hashes(text, place, length)
     ranked = np.sort(hashes)
@@ -296,10 +302,6 @@ def settle_shard(text, doc, check, start, size, length: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def bucket_of(doc: np.ndarray, buckets: int) -> np.ndarray:
-    return (mix(doc.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-
-
 def find_spans(pieces: DataFrame, buckets: int, length: int) -> DataFrame:
     """``bucket, spans``: packed spans for the documents of each bucket."""
 
@@ -310,7 +312,7 @@ def find_spans(pieces: DataFrame, buckets: int, length: int) -> DataFrame:
         }
         found = settle_shard(*(read[c] for c in ("text", *FIELDS)), length)
         found = np.concatenate([found, read["settled"]])
-        bucket = bucket_of(found["doc"], buckets)
+        bucket = spread(found["doc"], buckets)
         order = np.argsort(bucket, kind="stable")
         cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
         groups = np.split(order, cuts[1:]) if len(order) else []
@@ -347,7 +349,7 @@ def cut_passages(spark: SparkSession, docs: DataFrame, length: int = LENGTH, kee
 
     @F.pandas_udf("long")
     def bucket(ids):
-        return bucket_of(ids, buckets)
+        return spread(ids, buckets)
 
     def run(own: pa.Table, found: pa.Table) -> pa.Table:
         spans = np.concatenate([np.zeros(0, SPAN), *(unpacked(x.as_py(), SPAN) for x in found.column("spans"))])
