@@ -27,9 +27,11 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.llm.common import utf8_buffer
 from marquee.llm.near_dedup import STEP, STEP_BACK, mix, powers
@@ -38,8 +40,8 @@ LENGTH = 50
 ANCHOR = 8
 #: Bytes of text that a task cuts at once, that a shard and a bucket of documents stand for,
 #: and that one suffix array holds. A shard's pieces overlap: they are three times its bytes.
-PART_BYTES = 1 << 21
-SHARD_BYTES = 3 << 19
+PART_BYTES = 3 << 20
+SHARD_BYTES = 1 << 21
 BUCKET_BYTES = 1 << 24
 ARRAY_BYTES = 1 << 22
 NO_ID = np.iinfo(np.int64).max
@@ -51,12 +53,13 @@ PIECES = "shard long, text binary, " + ", ".join(f"{f} binary" for f in FIELDS)
 SPAN = np.dtype([("doc", np.int64), ("sum", np.uint16), ("start", np.int64), ("end", np.int64)])
 
 
-def packed(data: np.ndarray) -> bytes:
-    raw = np.ascontiguousarray(data).tobytes()
-    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+def packed(data: np.ndarray | bytes) -> bytes:
+    """Compressed bytes after their size: what is shuffled is mostly text."""
+    raw = data if isinstance(data, bytes) else np.ascontiguousarray(data).tobytes()
+    return len(raw).to_bytes(8, "little") + pa.Codec("zstd", 3).compress(raw, asbytes=True)
 
 
-def unpacked(data: bytes, kind) -> np.ndarray:
+def unpacked(data: bytes, kind=np.uint8) -> np.ndarray:
     size = int.from_bytes(data[:8], "little")
     return np.frombuffer(pa.decompress(data[8:], size, "zstd", asbytes=True), kind)
 
@@ -339,50 +342,58 @@ def remaining(text: np.ndarray, spans: np.ndarray) -> tuple[bytes, int, int]:
 def cut_passages(spark: SparkSession, docs: DataFrame, length: int = LENGTH, keep: bool = False) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` per document.
 
-    With ``keep`` all columns of ``docs`` come first, and ``kept_text`` (binary) follows.
+    With ``keep`` the columns of ``docs`` but the text come first, as ``_0``, ``_1`` and
+    so on, and ``kept_text`` (binary) follows.
     """
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     shards, buckets = 1 + size // SHARD_BYTES, 1 + size // BUCKET_BYTES
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NO_ID)))
-    names = docs.columns if keep else ["doc_id"]
+    names = [c for c in docs.columns if c != "text"] if keep else ["doc_id"]
     spans = find_spans(deal_pieces(docs.select(doc.alias("doc"), "text"), shards, length), buckets, length)
 
-    @F.pandas_udf("long")
-    def bucket(ids):
-        return spread(ids, buckets)
+    @F.pandas_udf("bucket long, text binary")
+    def dealt(ids: pd.Series, texts: pd.Series) -> pd.DataFrame:
+        small = texts.map(lambda x: None if x is None else packed(x.encode()))
+        return pd.DataFrame({"bucket": spread(ids.to_numpy(), buckets), "text": small})
 
     def run(own: pa.Table, found: pa.Table) -> pa.Table:
         spans = np.concatenate([np.zeros(0, SPAN), *(unpacked(x.as_py(), SPAN) for x in found.column("spans"))])
         spans = spans[np.argsort(spans["doc"], kind="stable")]
         ids = own.column("_doc").to_numpy()
         first, last = (np.searchsorted(spans["doc"], ids, side=s) for s in ("left", "right"))
-        data, starts = utf8_buffer(own.column("text"))
         results = []
-        for row, (a, b) in enumerate(zip(first, last, strict=True)):
-            text = data[starts[row] : starts[row + 1]]
+        for small, a, b in zip(own.column("_text"), first, last, strict=True):
+            text = unpacked(small.as_py()) if small.is_valid else np.zeros(0, np.uint8)
             mine = spans[a:b]
             if a < b:
                 mine = mine[mine["sum"] == zlib.crc32(text) & 0xFFFF]
             left, gone, runs = remaining(text, mine)
-            results.append((len(text), gone, runs, hashlib.sha256(left).hexdigest(), left if keep else None))
+            kept = left if keep and small.is_valid else None
+            results.append((len(text), gone, runs, hashlib.sha256(left).hexdigest(), kept))
         columns = list(zip(*results, strict=True)) or [[]] * 5
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
         added = ("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text")[: 4 + keep]
         return pa.table(
             [own.column(i) for i in range(len(names))]
             + [pa.array(c, k) for c, k in zip(columns[: 4 + keep], kinds, strict=False)],
-            names=[*names, *added],
+            names=[*(f"_{i}" for i in range(len(names))), *added],
         )
 
-    fields = ", ".join(f"`{n}` {docs.schema[n].dataType.simpleString()}" for n in names)
-    schema = fields + ", n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    rows = docs.select(*names, *([] if keep else ["text"]), doc.alias("_doc"))
-    rows = rows.withColumn("_bucket", bucket("_doc"))
-    return (
-        rows.groupBy("_bucket")
+    schema = T.StructType()
+    for i, name in enumerate(names):
+        schema.add(f"_{i}", docs.schema[name].dataType)
+    for name in ("n_bytes", "n_removed", "n_spans"):
+        schema.add(name, "long")
+    schema.add("kept_sha256", "string")
+    rows = docs.select(*names, doc.alias("_doc"), dealt(doc, "text").alias("_dealt"))
+    found = (
+        rows.select(*names, "_doc", F.col("_dealt.text").alias("_text"), F.col("_dealt.bucket").alias("_bucket"))
+        .groupBy("_bucket")
         .cogroup(spans.groupBy("bucket"))
-        .applyInArrow(run, schema + (", kept_text binary" if keep else ""))
+        .applyInArrow(run, schema.add("kept_text", "binary") if keep else schema)
     )
+    # Columns of the documents may bear the same names as the added ones.
+    return found if keep else found.withColumnRenamed("_0", "doc_id")
 
 
 def drop_passages(spark: SparkSession, docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -396,5 +407,10 @@ def drop_passages(spark: SparkSession, docs: DataFrame, length: int = LENGTH) ->
         return data.map(lambda x: None if x is None else x.decode("utf-8", "ignore"))
 
     found = cut_passages(spark, docs, length, keep=True)
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(readable("kept_text"))
-    return found.withColumn("text", text).select(*docs.columns)
+    others = iter(f"_{i}" for i in range(len(docs.columns)))
+    return found.select(
+        *(
+            readable("kept_text").alias(c) if c == "text" else F.col(next(others)).alias(c)
+            for c in docs.columns
+        )
+    )
