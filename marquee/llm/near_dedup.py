@@ -9,8 +9,8 @@ everything that links connect, named by its smallest ``doc_id``.
    hash values on a logarithmic scale, truncated to one byte. Equal sets are one
    from here on, so copies cost one row each.
 2. Bands of registers deal the sets into buckets. Every set is compared with a
-   few leaders of its buckets, never with whole buckets, which ties large groups
-   together; then all pairs of a bucket that are still in different components
+   few leaders of its buckets and the most central set it meets, never with whole
+   buckets, which ties large groups together; then all pairs of a bucket that are still in different components
    are compared, so that no link is lost to the choice of leaders.
 3. A pair's likelihood under both register vectors drops those that cannot be
    linked. The rest are confirmed on the full sets, taken from the texts.
@@ -39,12 +39,14 @@ from marquee.llm.common import look_up_groups, runs_of_rows, stored, utf8_buffer
 BANDS, ROWS = 40, 6
 #: SetSketch's base and rate; with one byte a register, minima from 20 down to 1e-7 differ.
 BASE, RATE = 1.08, 20.0
-#: A pair is dropped unseen if similarities in reach explain its registers e**-15 times as well.
-LEAST_RATIO = 15.0
+#: A pair is dropped unseen if a similarity out of reach explains its registers e**8 times better.
+LEAST_RATIO = 8.0
 RUN_BYTES = 1 << 20
+#: Sets of one bucket that are compared with each other at once, two chunks at most.
+CHUNK = 256
 
 #: Different orders of the ids: the least id after flipping these bits leads a bucket.
-ORDERS = (0, 0x2AAAAAAAAAAAAAAA, 0x1999999999999999, 0x3333CCCC3333CCCC, 0x0F0F5A5AF0F0A5A5)
+ORDERS = (0, 0x2AAAAAAAAAAAAAAA, 0x1999999999999999)
 
 _rng = np.random.default_rng(2024)
 BYTE_VALUE = _rng.integers(1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -166,43 +168,95 @@ def chance_above(x: np.ndarray) -> np.ndarray:
     return -np.log1p(-np.clip(x, 0, 1) * (BASE - 1) / BASE) / np.log(BASE)
 
 
-def may_reach(percent: int):
-    """Whether two sketches may belong to sets with that similarity, by joint likelihood."""
+def may_reach(left, right, n, m, percent: int) -> np.ndarray:
+    """Whether sketches may belong to sets with that similarity, by joint likelihood.
+
+    ``left`` and ``right`` hold a pair's registers in equal rows, ``n`` and ``m`` the sets' sizes.
+    """
+    ahead, behind = (left > right).sum(1)[:, None], (left < right).sum(1)[:, None]
+    n, m = n.astype(float)[:, None], m.astype(float)[:, None]
+    u, v = n / (n + m), m / (n + m)
+    most = np.minimum(u / v, v / u)
+    grid = np.linspace(0, 1, 51)
+    p, q = chance_above(u - v * grid), chance_above(v - u * grid)
+    score = ahead * np.log(p + 1e-9) + behind * np.log(q + 1e-9)
+    score += (left.shape[1] - ahead - behind) * np.log(np.maximum(1 - p - q, 1e-9))
+    score[grid > most + 0.02] = -np.inf
+    reached = score[:, grid >= percent / 100 - 0.01].max(1)
+    enough = most[:, 0] * 100 >= percent - 1e-6
+    return enough & (reached >= score.max(1) - LEAST_RATIO)
+
+
+def rows_of(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+
+
+def pairs_apart(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: likely pairs that share a bucket but no component.
+
+    ``rows`` has ``key, id, component``. Buckets are compared in blocks: one of any
+    size is cut into chunks, every two chunks meet in a group of their own, and only
+    likely pairs come out.
+    """
+    sizes = stored(rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")), "sizes")
+    groups = 1 + (sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] // CHUNK)
+    chunks = F.ceil(F.col("n") / CHUNK)
+    own, other = F.pmod(F.hash("id"), chunks), F.col("other")
+    blocks = (
+        rows.join(sizes, "key")
+        .join(sets, "id")
+        .withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)))
+        .select(
+            F.pmod("key", F.lit(groups)).alias("part"),
+            F.least("own", other).alias("low"),
+            F.greatest("own", other).alias("high"),
+            "key", "id", "component", "n_shingles", "registers",
+        )
+    )
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("key")
+        key, ids, component, size = (
+            table.column(c).to_numpy() for c in ("key", "id", "component", "n_shingles")
+        )
+        sketches, found = rows_of(table.column("registers")), [np.zeros((0, 2), np.int64)]
+        starts = np.flatnonzero(np.diff(key, prepend=key[0] - 1))
+        for first, last in zip(starts, [*starts[1:], len(key)], strict=True):
+            x, y = np.triu_indices(last - first, 1)
+            x, y = x + first, y + first
+            apart = component[x] != component[y]
+            x, y = x[apart], y[apart]
+            for at in range(0, len(x), 1 << 14):
+                i, j = x[at : at + (1 << 14)], y[at : at + (1 << 14)]
+                near = may_reach(sketches[i], sketches[j], size[i], size[j], percent)
+                found.append(np.stack([ids[i[near]], ids[j[near]]], 1))
+        pairs = np.unique(np.sort(np.concatenate(found), 1), axis=0)
+        return pa.table({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
+
+    return blocks.groupBy("part", "low", "high").applyInArrow(run, "a long, b long").distinct()
+
+
+def side(table: DataFrame, name: str) -> DataFrame:
+    return table.select(*(F.col(c).alias(name if c == "id" else f"{c}_{name}") for c in table.columns))
+
+
+def likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those pairs ``a, b`` that their registers do not rule out."""
 
     @F.pandas_udf("boolean")
-    def test(a: pd.Series, size_a: pd.Series, b: pd.Series, size_b: pd.Series) -> pd.Series:
+    def test(a: pd.Series, n: pd.Series, b: pd.Series, m: pd.Series) -> pd.Series:
         if not len(a):
             return pd.Series([], dtype=bool)
-        left = np.frombuffer(b"".join(a), np.uint8).reshape(len(a), -1)
-        right = np.frombuffer(b"".join(b), np.uint8).reshape(len(b), -1)
-        ahead, behind = (left > right).sum(1)[:, None], (left < right).sum(1)[:, None]
-        n, m = size_a.to_numpy(float)[:, None], size_b.to_numpy(float)[:, None]
-        u, v = n / (n + m), m / (n + m)
-        most = np.minimum(u / v, v / u)
-        grid = np.linspace(0, 1, 101)
-        p, q = chance_above(u - v * grid), chance_above(v - u * grid)
-        score = ahead * np.log(p + 1e-9) + behind * np.log(q + 1e-9)
-        score += (left.shape[1] - ahead - behind) * np.log(np.maximum(1 - p - q, 1e-9))
-        score[grid > most + 0.01] = -np.inf
-        reached = score[:, grid >= percent / 100 - 0.005].max(1)
-        enough = most[:, 0] * 100 >= percent - 1e-6
-        return pd.Series(enough & (reached >= score.max(1) - LEAST_RATIO))
-
-    return test
-
-
-def confirm(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those pairs ``a, b`` whose full shingle sets are similar enough."""
+        left, right = (np.frombuffer(b"".join(x), np.uint8).reshape(len(x), -1) for x in (a, b))
+        return pd.Series(may_reach(left, right, n.to_numpy(), m.to_numpy(), percent))
 
-    def side(table: DataFrame, name: str) -> DataFrame:
-        return table.select(*(F.col(c).alias(name if c == "id" else f"{c}_{name}") for c in table.columns))
+    both = pairs.join(side(sets, "a"), "a").join(side(sets, "b"), "b")
+    return both.where(test("registers_a", "n_shingles_a", "registers_b", "n_shingles_b")).select("a", "b")
 
-    likely = (
-        pairs.join(side(sets, "a"), "a")
-        .join(side(sets, "b"), "b")
-        .where(may_reach(percent)("registers_a", "n_shingles_a", "registers_b", "n_shingles_b"))
-        .select("a", "b")
-    )
+
+def confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those pairs ``a, b`` whose full shingle sets are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -220,7 +274,7 @@ def confirm(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, per
             yield batch.select(["a", "b"]).filter(pa.array(linked))
 
     return (
-        likely.join(side(texts, "a"), "a")
+        pairs.join(side(texts, "a"), "a")
         .join(side(texts, "b"), "b")
         .select("a", "b", "text_a", "text_b")
         .mapInArrow(run, "a long, b long")
@@ -248,6 +302,25 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def centres(crowded: DataFrame) -> DataFrame:
+    """``id, leader``: for each set the most central one that it shares a bucket with.
+
+    Variants of one text often differ more from each other than from the original,
+    which shares the most buckets with all of them.
+    """
+    central = crowded.groupBy("id").agg(F.sum("n").alias("weight"))
+    by_bucket = (
+        crowded.select("id", "key").join(central, "id").groupBy("key").agg(F.max(F.struct("weight", "id")).alias("top"))
+    )
+    return (
+        crowded.select("id", "key")
+        .join(by_bucket, "key")
+        .groupBy("id")
+        .agg(F.max("top").alias("top"))
+        .select("id", F.col("top.id").alias("leader"))
+    )
+
+
 def link_sets(spark: SparkSession, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """``id, component`` for the sets that are linked with a different one."""
     keys = F.expr(
@@ -257,9 +330,10 @@ def link_sets(spark: SparkSession, docs: DataFrame, sets: DataFrame, words: int,
     bands = sets.select("id", F.explode(keys).alias("key"))
     flipped = [F.min(F.col("id").bitwiseXOR(F.lit(m))).alias(f"first{k}") for k, m in enumerate(ORDERS)]
     shared = bands.groupBy("key").agg(F.count(F.lit(1)).alias("n"), *flipped).where("n > 1")
-    crowded = stored(bands.join(shared.drop("n"), "key"), "buckets")
+    crowded = stored(bands.join(shared, "key"), "buckets")
     firsts = [F.min(f"first{k}").bitwiseXOR(F.lit(m)) for k, m in enumerate(ORDERS)]
     leaders = crowded.groupBy("id").agg(F.array_distinct(F.array(*firsts)).alias("leaders"))
+    leaders = leaders.select("id", F.explode("leaders").alias("leader")).union(centres(crowded))
     members = crowded.select("id").distinct()
     texts = stored(
         docs.select(F.col("doc_id").cast("long").alias("id"), "text")
@@ -271,10 +345,8 @@ def link_sets(spark: SparkSession, docs: DataFrame, sets: DataFrame, words: int,
     def ordered(x: str, y: str) -> list:
         return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
-    pairs = leaders.select("id", F.explode("leaders").alias("leader")).where("id <> leader")
-    links = stored(
-        confirm(pairs.select(*ordered("id", "leader")).distinct(), sets, texts, words, percent), "links"
-    )
+    pairs = leaders.where("id <> leader").select(*ordered("id", "leader")).distinct()
+    links = stored(confirm(likely(pairs, sets, percent), texts, words, percent), "links")
     joined = (
         crowded.select("id", "key")
         .join(components(links), "id", "left")
@@ -282,9 +354,7 @@ def link_sets(spark: SparkSession, docs: DataFrame, sets: DataFrame, words: int,
     )
     apart = joined.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
     open_rows = stored(joined.join(apart.where("x <> y").select("key"), "key"), "open")
-    other = open_rows.select("key", F.col("id").alias("other"), F.col("component").alias("far"))
-    rest = open_rows.join(other, "key").where("component < far").select(*ordered("id", "other")).distinct()
-    more = stored(confirm(rest, sets, texts, words, percent), "links")
+    more = stored(confirm(pairs_apart(open_rows, sets, percent), texts, words, percent), "links")
     return components(links.union(more))
 
 
