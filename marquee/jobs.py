@@ -191,8 +191,7 @@ def proximity_rank(spark: SparkSession, root: str, queries: DataFrame | None = N
     """Score of every film for each query text: (query_id, film_id, score, rank_key).
 
     ``queries`` is (query_id, text); by default the descriptions of films 1
-    to 10. The result has one row per query and film, so the query set must
-    be small (it is broadcast after a size check).
+    to 10. The result has one row per query and film.
     """
     t = Tables(spark, root)
     catalog = cat.build_catalog(t.film)
@@ -203,23 +202,14 @@ def proximity_rank(spark: SparkSession, root: str, queries: DataFrame | None = N
     return score_all_films(catalog, queries)
 
 
-MAX_DENSE_QUERIES = 10_000
-
-
 def score_all_films(catalog: cat.Catalog, queries: DataFrame) -> DataFrame:
-    """Dense scores of every film for a bounded query set."""
-    n_queries = queries.count()
-    if n_queries > MAX_DENSE_QUERIES:
-        raise ValueError(
-            f"{n_queries} queries would make a dense table; use the top-k jobs instead"
-        )
+    """Scores of every film for every query."""
     qterms = query_lexemes(queries, "query_id", "text")
     qinfo = materialize(query_info(queries, qterms))
     scored = scored_pairs(qterms, catalog.postings, catalog.broadcast_postings)
     d_score, d_rank = default_rank(F.col("is_null"), F.col("n_terms"), F.col("has_terms"))
-    # Every film for every query is the requested output; the query side has a
-    # checked bound of MAX_DENSE_QUERIES rows.
-    grid = catalog.info.crossJoin(F.broadcast(qinfo))
+    # Every film for every query is the requested output, so no join is smaller.
+    grid = catalog.info.crossJoin(qinfo)
     return grid.join(scored, ["query_id", "film_id"], "left").select(
         "query_id",
         "film_id",

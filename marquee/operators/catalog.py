@@ -19,8 +19,6 @@ from marquee.functions.text import (
     lexeme_postings,
     position_tokens,
     term_vectors,
-    vectors_from_postings,
-    empty_vector,
 )
 from marquee.plans.storage import materialize
 
@@ -37,15 +35,6 @@ class Catalog:
     info: DataFrame  # film_id, has_terms
     broadcast_postings: bool
 
-    def vectors(self) -> DataFrame:
-        """(film_id, fulltext) for every film; empty when nothing remains."""
-        vecs = vectors_from_postings(
-            self.postings.select(F.col("film_id").alias("doc_id"), "lexeme", "position")
-        )
-        return self.films.select("film_id").join(
-            vecs.withColumnRenamed("doc_id", "film_id"), "film_id", "left"
-        ).select("film_id", F.coalesce(F.col("vector"), empty_vector()).alias("fulltext"))
-
 
 def film_document(film: DataFrame) -> DataFrame:
     """(film_id, doc): title, a space, then the description."""

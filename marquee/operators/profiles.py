@@ -78,10 +78,6 @@ def max_profile_id(profiles: DataFrame | None) -> int:
     return int(top) if top is not None else 0
 
 
-def as_profiles(rows: DataFrame) -> DataFrame:
-    return rows.select(*PROFILE_COLUMNS)
-
-
 def profile_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Stored profiles whose text or vector differs from a fresh rebuild.
 

@@ -13,22 +13,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.feeds import CURRENT_RENTALS_CTE, HISTORY_CTE
+from marquee.plans.storage import new_table_dir, write_table
 
 
 class CheckFailed(RuntimeError):
-    """A write was refused because a check reported rows."""
+    """A write was refused because a check reported rows, all stored at ``report``."""
 
-    def __init__(self, check: str, sample: list):
-        super().__init__(f"{check} refused the write; offending rows include {sample}")
+    def __init__(self, check: str, report: str):
+        super().__init__(f"{check} refused the write; the offending rows are in {report}")
         self.check = check
-        self.sample = sample
+        self.report = report
 
 
-def refuse_if_any(violations: DataFrame, check: str, sample_size: int = 20) -> None:
-    """Raise CheckFailed with a bounded sample when ``violations`` is not empty."""
-    sample = violations.limit(sample_size).collect()
-    if sample:
-        raise CheckFailed(check, [r.asDict() for r in sample])
+def refuse_if_any(violations: DataFrame, check: str) -> None:
+    """Store all ``violations`` and raise CheckFailed, unless there are none."""
+    if not violations.isEmpty():
+        report = new_table_dir(violations.sparkSession, "refused")
+        write_table(violations, report)
+        raise CheckFailed(check, report)
 
 
 def key_violations(df: DataFrame, table: str, column: str) -> DataFrame:
