@@ -10,8 +10,9 @@ everything that links connect, named by its smallest ``doc_id``.
    from here on, so copies cost one row each.
 2. Bands of registers deal the sets into buckets. Every set is compared with a
    few leaders of its buckets and the most central set it meets, never with whole
-   buckets, which ties large groups together; then all pairs of a bucket that are still in different components
-   are compared, so that no link is lost to the choice of leaders.
+   buckets, which ties large groups together. Then all pairs of a bucket that are still in
+   different components are compared in blocks, so that no link is lost to the choice
+   of leaders.
 3. A pair's likelihood under both register vectors drops those that cannot be
    linked. The rest are confirmed on the full sets, taken from the texts.
 
@@ -42,8 +43,10 @@ BASE, RATE = 1.08, 20.0
 #: A pair is dropped unseen if a similarity out of reach explains its registers e**8 times better.
 LEAST_RATIO = 8.0
 RUN_BYTES = 1 << 20
-#: Sets of one bucket that are compared with each other at once, two chunks at most.
-CHUNK = 256
+#: Sets of one bucket are compared chunk by chunk; a chunk holds about so many sets and shingles.
+CHUNK, CHUNK_SHINGLES = 256, 1 << 20
+#: What names a block: its buckets, and the chunks that meet there.
+BLOCK = ["part", "guests", "others"]
 
 #: Different orders of the ids: the least id after flipping these bits leads a bucket.
 ORDERS = (0, 0x2AAAAAAAAAAAAAAA, 0x1999999999999999)
@@ -191,50 +194,127 @@ def rows_of(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
 
 
-def pairs_apart(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: likely pairs that share a bucket but no component.
+def blocks_apart(rows: DataFrame) -> DataFrame:
+    """Deal out the buckets of ``rows`` (``key, band, id, component, n_shingles``) in blocks.
 
-    ``rows`` has ``key, id, component``. Buckets are compared in blocks: one of any
-    size is cut into chunks, every two chunks meet in a group of their own, and only
-    likely pairs come out.
+    Most sets of a large bucket belong to one component and need no comparison with
+    each other. Only the others ("guests") meet every set of the bucket: both are cut
+    into chunks of bounded number and size, and every two chunks meet in a block.
     """
-    sizes = stored(rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")), "sizes")
-    groups = 1 + (sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] // CHUNK)
-    chunks = F.ceil(F.col("n") / CHUNK)
-    own, other = F.pmod(F.hash("id"), chunks), F.col("other")
-    blocks = (
-        rows.join(sizes, "key")
-        .join(sets, "id")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)))
-        .select(
-            F.pmod("key", F.lit(groups)).alias("part"),
-            F.least("own", other).alias("low"),
-            F.greatest("own", other).alias("high"),
-            "key", "id", "component", "n_shingles", "registers",
-        )
+    parts = rows.groupBy("key", "component").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("size")
+    )
+    chunks = F.ceil(F.greatest(F.sum("n") / CHUNK, F.sum("size") / CHUNK_SHINGLES))
+    n, size = F.sum("n") - F.max("n"), F.sum("size") - F.max_by("size", "n")
+    buckets = stored(
+        parts.groupBy("key").agg(
+            F.max(F.struct("n", "component"))["component"].alias("host"),
+            chunks.alias("chunks"),
+            F.greatest(F.lit(1), F.ceil(F.greatest(n / CHUNK, size / CHUNK_SHINGLES))).alias("guest_chunks"),
+        ),
+        "blocks",
+    )
+    groups = 1 + buckets.agg(F.coalesce(F.sum("chunks"), F.lit(0))).first()[0]
+    dealt = rows.join(buckets, "key").withColumn("part", F.pmod("key", F.lit(groups)))
+    columns = ["key", "band", "id", "component", (F.col("component") != F.col("host")).alias("guest")]
+    meets_all = dealt.where("component <> host").select(
+        "part",
+        F.expr("pmod(hash(id), guest_chunks)").alias("guests"),
+        F.expr("explode(sequence(0L, chunks - 1))").alias("others"),
+        F.lit(True).alias("asks"),
+        *columns,
     )
+    is_met = dealt.select(
+        "part",
+        F.expr("explode(sequence(0L, guest_chunks - 1))").alias("guests"),
+        F.expr("pmod(hash(id), chunks)").alias("others"),
+        F.lit(False).alias("asks"),
+        *columns,
+    )
+    return meets_all.union(is_met)
 
-    def run(table: pa.Table) -> pa.Table:
+
+def first_shared_band(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (left == right).reshape(len(left), BANDS, ROWS).all(2).argmax(1)
+
+
+def likely_in_blocks(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``part, guests, others, id, component, partners``: the sets of likely pairs, by block.
+
+    A pair that shares several buckets counts in its first band's.
+    """
+
+    def run(group: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         table = table.sort_by("key")
-        key, ids, component, size = (
-            table.column(c).to_numpy() for c in ("key", "id", "component", "n_shingles")
+        key, band, ids, component, size = (
+            table.column(c).to_numpy() for c in ("key", "band", "id", "component", "n_shingles")
         )
+        asks, guest = (table.column(c).to_numpy() for c in ("asks", "guest"))
         sketches, found = rows_of(table.column("registers")), [np.zeros((0, 2), np.int64)]
-        starts = np.flatnonzero(np.diff(key, prepend=key[0] - 1))
+        starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
         for first, last in zip(starts, [*starts[1:], len(key)], strict=True):
-            x, y = np.triu_indices(last - first, 1)
-            x, y = x + first, y + first
-            apart = component[x] != component[y]
-            x, y = x[apart], y[apart]
-            for at in range(0, len(x), 1 << 14):
-                i, j = x[at : at + (1 << 14)], y[at : at + (1 << 14)]
+            left, right = first + np.flatnonzero(asks[first:last]), first + np.flatnonzero(~asks[first:last])
+            step = max(1, (1 << 14) // max(1, len(right)))
+            for at in range(0, len(left), step):
+                i, j = (x.ravel() for x in np.meshgrid(left[at : at + step], right, indexing="ij"))
+                # Two guests meet twice; their order decides where they count.
+                take = (component[i] != component[j]) & (~guest[j] | (ids[i] < ids[j]))
+                i, j = i[take], j[take]
                 near = may_reach(sketches[i], sketches[j], size[i], size[j], percent)
-                found.append(np.stack([ids[i[near]], ids[j[near]]], 1))
-        pairs = np.unique(np.sort(np.concatenate(found), 1), axis=0)
-        return pa.table({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
+                i, j = i[near], j[near]
+                own = first_shared_band(sketches[i], sketches[j]) == band[i]
+                found.append(np.stack([i[own], j[own]], 1))
+        pairs = np.concatenate(found)
+        named = dict(zip(ids[pairs.ravel()].tolist(), component[pairs.ravel()].tolist(), strict=True))
+        partners = {x: [] for x in named}
+        for a, b in ids[pairs].tolist():
+            partners[a].append(b)
+        n = len(named)
+        return pa.table(
+            {
+                **{c: pa.array([x.as_py()] * n, pa.int64()) for c, x in zip(BLOCK, group, strict=True)},
+                "id": pa.array(named.keys(), pa.int64()),
+                "component": pa.array(named.values(), pa.int64()),
+                "partners": pa.array(partners.values(), pa.list_(pa.int64())),
+            }
+        )
+
+    return (
+        blocks.join(sets, "id")
+        .groupBy(*BLOCK)
+        .applyInArrow(
+            run, "part long, guests long, others long, id long, component long, partners array<long>"
+        )
+    )
 
-    return blocks.groupBy("part", "low", "high").applyInArrow(run, "a long, b long").distinct()
+
+def confirm_in_blocks(likely: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """``a, b``: components that a block's full shingle sets link.
+
+    A text comes once to each block that needs it, however many partners it has there.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        ids, component = table.column("id").to_pylist(), table.column("component").to_pylist()
+        data, starts = utf8_buffer(table.column("text"))
+        sets, links = [], set()
+        for first, last in runs_of_rows(starts, RUN_BYTES):
+            own = starts[first : last + 1]
+            sets += shingle_sets(data[own[0] : own[-1]], own - own[0], words)
+        row_of = {x: row for row, x in enumerate(ids)}
+        for a, partners in enumerate(table.column("partners").to_pylist()):
+            for at in range(0, len(partners), 64):
+                rows = [row_of[x] for x in partners[at : at + 64]]
+                sizes = np.array([len(sets[b]) for b in rows])
+                others = np.concatenate([sets[b] for b in rows])
+                place = np.minimum(np.searchsorted(sets[a], others), len(sets[a]) - 1)
+                shared = np.add.reduceat(sets[a][place] == others, np.cumsum(sizes) - sizes, dtype=np.int64)
+                linked = 100 * shared >= percent * (len(sets[a]) + sizes - shared)
+                links |= {(component[a], component[rows[k]]) for k in np.flatnonzero(linked)}
+        a, b = zip(*links, strict=True) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return likely.join(texts, "id").groupBy(*BLOCK).applyInArrow(run, "a long, b long")
 
 
 def side(table: DataFrame, name: str) -> DataFrame:
@@ -327,7 +407,7 @@ def link_sets(spark: SparkSession, docs: DataFrame, sets: DataFrame, words: int,
         f"transform(sequence(0, {BANDS - 1}), "
         f"i -> xxhash64(i, substring(registers, {ROWS} * i + 1, {ROWS})))"
     )
-    bands = sets.select("id", F.explode(keys).alias("key"))
+    bands = sets.select("id", "n_shingles", F.posexplode(keys).alias("band", "key"))
     flipped = [F.min(F.col("id").bitwiseXOR(F.lit(m))).alias(f"first{k}") for k, m in enumerate(ORDERS)]
     shared = bands.groupBy("key").agg(F.count(F.lit(1)).alias("n"), *flipped).where("n > 1")
     crowded = stored(bands.join(shared, "key"), "buckets")
@@ -348,13 +428,14 @@ def link_sets(spark: SparkSession, docs: DataFrame, sets: DataFrame, words: int,
     pairs = leaders.where("id <> leader").select(*ordered("id", "leader")).distinct()
     links = stored(confirm(likely(pairs, sets, percent), texts, words, percent), "links")
     joined = (
-        crowded.select("id", "key")
+        crowded.select("id", "n_shingles", "band", "key")
         .join(components(links), "id", "left")
-        .select("id", "key", F.coalesce("component", "id").alias("component"))
+        .select("id", "n_shingles", "band", "key", F.coalesce("component", "id").alias("component"))
     )
     apart = joined.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
     open_rows = stored(joined.join(apart.where("x <> y").select("key"), "key"), "open")
-    more = stored(confirm(pairs_apart(open_rows, sets, percent), texts, words, percent), "links")
+    near = stored(likely_in_blocks(blocks_apart(open_rows), sets, percent), "likely")
+    more = stored(confirm_in_blocks(near, texts, words, percent), "links")
     return components(links.union(more))
 
 

@@ -113,6 +113,18 @@ def test_near_copies_match_all_pairs(spark, docs, texts, words):
     assert all(found[i]["kept"] == (component[i] == i) for i in found)
 
 
+@pytest.mark.parametrize("chunk", [3, 256])
+def test_texts_that_drift_apart_stay_one_component(spark, monkeypatch, chunk):
+    """Each invented text is close to the next ones only; a leader never sees them all."""
+    monkeypatch.setattr(near_dedup, "CHUNK", chunk)
+    words = [f"w{i}" for i in range(400)]
+    rows = [(i, " ".join(words[4 * i : 4 * i + 101])) for i in range(60)]
+    rows += [(100 + i, " ".join(words[200 + i : 130 + i : -1])) for i in (0, 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = by_id(near_dedup.find_near_copies(spark, docs, words=2))
+    assert {i: r["component_id"] for i, r in found.items()} == {i: 0 if i < 100 else i for i, _ in rows}
+
+
 def test_near_copies_of_nothing(spark, no_docs):
     assert near_dedup.find_near_copies(spark, no_docs).count() == 0
 
