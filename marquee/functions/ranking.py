@@ -197,12 +197,11 @@ def scored_pairs(qterms: DataFrame, postings: DataFrame, broadcast_postings: boo
     """Pairs that score above their rule's default: (query_id, film_id, score, rank_key).
 
     ``qterms`` is (query_id, lexeme), distinct; ``postings`` is
-    (lexeme, film_id, position). When the postings are small enough to
-    broadcast (the caller checks their size), query lexemes stay hash
+    (lexeme, film_id, position). For many queries over postings small enough
+    to broadcast (the caller checks their size), query lexemes stay hash
     partitioned by query_id and the per-pair evaluation runs where the join
-    produced its rows. Otherwise both sides shuffle on lexeme (adaptive
-    execution splits skewed lexemes) and the matches move to their query's
-    partition once.
+    produced its rows. Otherwise Spark picks the join, and the matches move once,
+    by query and film, so that even a single query is scored by many tasks.
     """
     sized = qterms.repartition("query_id").withColumn(
         "n_terms", F.count(F.lit(1)).over(Window.partitionBy("query_id"))
@@ -210,7 +209,9 @@ def scored_pairs(qterms: DataFrame, postings: DataFrame, broadcast_postings: boo
     if broadcast_postings:
         matched = sized.join(F.broadcast(postings), "lexeme")
     else:
-        matched = sized.join(postings, "lexeme").repartition("query_id")
+        # A stated number keeps Spark from merging partitions that are small but slow to score.
+        tasks = int(qterms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        matched = sized.join(postings, "lexeme").repartition(tasks, "query_id", "film_id")
     with_counts = pair_sums(matched).where((F.col("n_terms") == 1) | (F.col("n_found") >= 2))
     raw = with_counts.select(
         "query_id",

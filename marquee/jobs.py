@@ -16,8 +16,8 @@ from marquee.functions.ranking import query_info, scored_pairs, default_rank
 from marquee.functions.text import analyse_literal, query_lexemes
 from marquee.operators import catalog as cat
 from marquee.operators import feeds, layout, maintenance, profiles, quality, recommend, reports
-from marquee.plans.storage import materialize, new_table_dir, write_table
-from marquee.sources.tables import Tables
+from marquee.plans.storage import materialize, new_table_dir, publish, write_table
+from marquee.sources.tables import Tables, refuse_partial_files
 
 DEFAULT_CUTOFF = dt.datetime(2025, 7, 1)
 
@@ -39,16 +39,16 @@ def _empty_like(spark: SparkSession, schema: str) -> DataFrame:
 # ---------------------------------------------------------------- feeds
 
 
-def load_rental_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Current-rental table: each rental's latest landed version."""
-    current = feeds.current_rentals(Tables(spark, root).rental)
-    return write_table(current, new_table_dir(spark, "current_rental"))
+def load_rental_feed(spark: SparkSession, root: str, table: str = "current_rental") -> DataFrame:
+    """Current-rental table: each rental's latest landed version, published as ``table``."""
+    current = feeds.current_rentals(refuse_partial_files(Tables(spark, root).rental, "rental"))
+    return publish(current, table)
 
 
-def load_payment_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Payment table: one row per payment_id."""
-    payments = feeds.distinct_payments(Tables(spark, root).payment)
-    return write_table(payments, new_table_dir(spark, "payment"))
+def load_payment_feed(spark: SparkSession, root: str, table: str = "distinct_payment") -> DataFrame:
+    """Payment table: one row per payment_id, published as ``table``."""
+    payments = feeds.distinct_payments(refuse_partial_files(Tables(spark, root).payment, "payment"))
+    return publish(payments, table)
 
 
 def rental_history(spark: SparkSession, root: str) -> DataFrame:
@@ -307,19 +307,18 @@ def next_recommended_film(
     t = Tables(spark, root)
     catalog = cat.build_catalog(t.film)
     history = _history(t)
-    customers = history.select("customer_id").distinct()
     if lo is not None:
-        customers = customers.where(F.col("customer_id") >= lo)
+        history = history.where(F.col("customer_id") >= lo)
     if hi is not None:
-        customers = customers.where(F.col("customer_id") <= hi)
-    scoped = history.join(customers, "customer_id", "left_semi")
+        history = history.where(F.col("customer_id") <= hi)
+    scoped = materialize(history.select("customer_id", "film_id", "description"))
     qterms = recommend.profile_query_terms(scoped, catalog)
     qinfo = recommend.profile_query_info(scoped, qterms)
     best = recommend.top_k_all(catalog, qterms, qinfo, None, 1, _partitions(spark))
     view = qinfo.select(F.col("query_id").alias("customer_id")).join(
         best.select(F.col("query_id").alias("customer_id"), "film_id"), "customer_id", "left"
     )
-    return maintenance.store_view(view, new_table_dir(spark, "next_recommended_film"))
+    return publish(view, "next_recommended_film")
 
 
 def next_film_all_customers(spark: SparkSession, root: str) -> DataFrame:

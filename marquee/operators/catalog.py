@@ -22,9 +22,9 @@ from marquee.functions.text import (
 )
 from marquee.plans.storage import materialize
 
-# Postings up to this many rows are broadcast to the scoring join (about
-# 40 bytes a row, so ~800 MB at the limit); larger catalogues shuffle.
-BROADCAST_POSTINGS_ROWS = 20_000_000
+# Postings up to this many rows are broadcast to the scoring join (about 100 bytes
+# a row as a hash table, so ~200 MB at the limit); larger catalogues shuffle.
+BROADCAST_POSTINGS_ROWS = 2_000_000
 
 
 @dataclass

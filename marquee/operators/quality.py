@@ -169,10 +169,12 @@ def rental_quarantine(rentals: DataFrame, patron: DataFrame, inventory: DataFram
 
 
 def new_rental_ref_violations(
-    rental: DataFrame, patron: DataFrame, inventory: DataFrame, since
+    rental: DataFrame, patron: DataFrame, inventory: DataFrame, since=None
 ) -> DataFrame:
-    """Landed rows at or after ``since`` that reference an unknown customer or copy."""
-    batch = rental.where(F.col("last_update") >= F.lit(since)).dropDuplicates()
+    """Landed rows (at or after ``since``) that reference an unknown customer or copy."""
+    if since is not None:
+        rental = rental.where(F.col("last_update") >= F.lit(since))
+    batch = rental.dropDuplicates()
     customers = patron.select(F.col("customer_id").alias("_known_customer")).distinct()
     copies = inventory.select(F.col("inventory_id").alias("_known_copy")).distinct()
     flagged = (

@@ -27,9 +27,9 @@ from marquee.operators.catalog import BROADCAST_POSTINGS_ROWS, Catalog
 from marquee.plans.keys import dense_index
 from marquee.plans.storage import materialize
 
-# Films examined per query before the exact fallback, as growing prefixes of
-# the films ordered by their score bound.
-PRUNE_SLICES = (128, 1024)
+# Films first examined per query, of those ordered by their score bound, and how
+# much longer each next prefix is. Prefixes grow until they hold every film.
+FIRST_PREFIX, PREFIX_GROWTH = 128, 4
 
 RANKED_SCHEMA = "query_id bigint, rank int, film_id bigint, score double, rank_key bigint"
 
@@ -92,7 +92,7 @@ def top_k_one(
     ``candidates`` holds a ``film_id`` column and may repeat films (one row per
     rental); ties go to the lower film_id.
     """
-    scored = scored_pairs(qterms, catalog.postings, catalog.broadcast_postings).drop("query_id")
+    scored = scored_pairs(qterms, catalog.postings, broadcast_postings=False).drop("query_id")
     d_score, d_rank = default_rank(F.lit(is_null), F.lit(n_terms), F.col("has_terms"))
     ranked = (
         candidates.join(catalog.info, "film_id")
@@ -134,21 +134,23 @@ def top_k_all(
     excluded: DataFrame | None,
     k: int,
     partitions: int,
-    slices: tuple[int, ...] = PRUNE_SLICES,
+    first_prefix: int = FIRST_PREFIX,
 ) -> DataFrame:
     """Best k films per query: (query_id, rank, film_id, score, rank_key).
 
     ``excluded`` holds (query_id, film_id) pairs a query may not return.
     Every query of ``qinfo`` gets min(k, films not excluded) rows.
 
-    Queries of two or more lexemes first go through ``_settle_by_bounds``;
-    the rest, and any query it cannot settle, take the full join.
+    Queries of two or more lexemes first go through ``_settle_by_bounds``. The
+    rest, and those that fewer than k films match, take the full join and are
+    filled; a ``first_prefix`` of 0 sends every query there.
     """
     qinfo = materialize(qinfo)
     settled = None
-    if slices:
+    if first_prefix:
+        qterms = materialize(qterms)
         multi = qinfo.where(~F.col("is_null") & (F.col("n_terms") >= 2)).select("query_id")
-        settled = _settle_by_bounds(catalog, qterms, multi, excluded, k, partitions, slices)
+        settled = _settle_by_bounds(catalog, qterms, multi, excluded, k, partitions, first_prefix)
     if settled is None:
         return _top_k_full(catalog, qterms, qinfo, excluded, k, partitions)
     done = settled.select("query_id").distinct()
@@ -166,7 +168,7 @@ def _settle_by_bounds(
     excluded: DataFrame | None,
     k: int,
     partitions: int,
-    slices: tuple[int, ...],
+    first_prefix: int,
 ) -> DataFrame | None:
     """Exact top k for the queries that a prefix of high-bound films decides.
 
@@ -189,11 +191,8 @@ def _settle_by_bounds(
     order = Window.partitionBy("query_id").orderBy(F.desc("rank_key"), F.asc("film_id"))
     scored = None
     settled_rows = None
-    lo = 0
-    for size in slices:
-        hi = min(size, n_ranked)
-        if hi <= lo or open_queries.limit(1).count() == 0:
-            break
+    lo, hi = 0, min(first_prefix, n_ranked)
+    while lo < hi and not open_queries.isEmpty():
         prefix = ranked.where(F.col("bound_rank").between(lo + 1, hi)).select("film_id")
         prefix_postings = materialize(catalog.postings.join(prefix, "film_id", "left_semi"))
         small = prefix_postings.count() <= BROADCAST_POSTINGS_ROWS
@@ -219,7 +218,7 @@ def _settle_by_bounds(
         )
         settled_rows = rows if settled_rows is None else settled_rows.unionByName(rows)
         open_queries = materialize(open_queries.join(decided, "query_id", "left_anti"))
-        lo = hi
+        lo, hi = hi, min(hi * PREFIX_GROWTH, n_ranked)
     return settled_rows
 
 

@@ -59,6 +59,24 @@ def write_table(
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def publish(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` in a fresh folder and let the catalog's view ``name`` show it.
+
+    The view moves only once the write has ended, so readers never see half a
+    table and a failed write leaves the one before it in place.
+    """
+    spark = df.sparkSession
+    path = new_table_dir(spark, name)
+    table = write_table(df, path)
+    if table.isEmpty():
+        columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in df.schema)
+        rows = f"SELECT {columns} WHERE false"
+    else:
+        rows = f"SELECT * FROM parquet.`{path}`"
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS {rows}")
+    return table
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df``; others keep their files."""
     (

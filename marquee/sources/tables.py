@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SCHEMAS: dict[str, str] = {
@@ -72,6 +74,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return check_schema(df, name)
 
 
+def refuse_partial_files(df: DataFrame, name: str) -> DataFrame:
+    """Return a table as read, or raise SchemaMismatch if one of its files lacks a column.
+
+    Spark fills a missing column with NULLs, so only files without any value in
+    some column are opened to compare their own schema.
+    """
+    counts = [F.count(c).alias(c) for c in df.columns]
+    per_file = df.groupBy(F.input_file_name().alias("_file")).agg(*counts)
+    suspects = per_file.where(F.least(*df.columns) == 0).select("_file")
+    for row in suspects.toLocalIterator():
+        check_schema(df.sparkSession.read.parquet(unquote(row["_file"])), name)
+    return df
+
+
 def read_stream(spark: SparkSession, path: str, name: str, max_files: int = 1) -> DataFrame:
     """Read a folder of Parquet files of a declared table as a stream."""
     return (

@@ -127,8 +127,8 @@ def test_search_films_with_and_without_terms(spark, data_dir):
     assert all(r.similarity_score is None for r in nothing)
 
 
-@pytest.mark.parametrize("slices", [(2, 8), (5,), (16, 64)])
-def test_bound_pruning_matches_full_join(spark, data_dir, slices):
+@pytest.mark.parametrize("first_prefix", [2, 5, 64])
+def test_bound_pruning_matches_full_join(spark, data_dir, first_prefix):
     from marquee.operators import recommend
     from marquee.operators.feeds import current_rentals, rental_history
     from marquee.sources.tables import Tables
@@ -141,6 +141,6 @@ def test_bound_pruning_matches_full_join(spark, data_dir, slices):
     qinfo = recommend.profile_query_info(history, qterms)
     seen = history.select(F.col("customer_id").alias("query_id"), "film_id")
     cols = ["query_id", "rank", "film_id", "rank_key"]
-    pruned = recommend.top_k_all(catalog, qterms, qinfo, seen, 5, 8, slices).select(cols)
-    full = recommend.top_k_all(catalog, qterms, qinfo, seen, 5, 8, ()).select(cols)
+    pruned = recommend.top_k_all(catalog, qterms, qinfo, seen, 5, 8, first_prefix).select(cols)
+    full = recommend.top_k_all(catalog, qterms, qinfo, seen, 5, 8, 0).select(cols)
     assert sorted(map(tuple, pruned.collect())) == sorted(map(tuple, full.collect()))

@@ -1,14 +1,18 @@
 """Refused writes, empty stores and rentals that change hands."""
 
+import datetime as dt
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from marquee import jobs
+from marquee.functions.ranking import scored_pairs
 from marquee.operators import feeds, maintenance
 from marquee.operators.quality import CheckFailed, refuse_if_any
-from marquee.sources.tables import Tables
-from marquee.streaming.rentals import _touched_customers, merge_rentals
+from marquee.plans.storage import publish
+from marquee.sources.tables import SchemaMismatch, Tables
+from marquee.streaming.rentals import _touched_customers, merge_checked_rentals, merge_rentals
 from shop import write_shop
 
 
@@ -42,3 +46,53 @@ def test_both_customers_of_a_changed_rental_are_touched(spark):
         touched = _touched_customers(later, 7, table, t.inventory, t.patron, t.film)
         assert [r["customer_id"] for r in touched.collect()] == [1]
         merge_rentals(later, table)
+
+
+def test_unknown_references_refuse_the_whole_batch(spark):
+    t = Tables(spark, write_shop(spark, tempfile.mkdtemp(prefix="shop-")))
+    table = tempfile.mkdtemp(prefix="rentals-") + "/table"
+    merge_checked_rentals(t.rental.where("rental_id <= 2"), table, t.patron, t.inventory)
+    bad = t.rental.where("rental_id > 2").withColumn(
+        "inventory_id", F.expr("if(rental_id = 4, 999L, inventory_id)")
+    )
+    with pytest.raises(CheckFailed) as refused:
+        merge_checked_rentals(bad, table, t.patron, t.inventory)
+    assert [r["rental_id"] for r in spark.read.parquet(refused.value.report).collect()] == [4]
+    assert {r["rental_id"] for r in spark.read.parquet(table).collect()} == {1, 2}
+
+
+def test_a_file_without_a_column_is_refused(spark):
+    root = write_shop(spark, tempfile.mkdtemp(prefix="shop-"))
+    assert jobs.load_rental_feed(spark, root, "whole_feed").count() == 4
+    rental = spark.read.parquet(f"{root}/rental.parquet").drop("staff_id")
+    spark.createDataFrame(rental.collect(), rental.schema).write.mode("append").parquet(f"{root}/rental.parquet")
+    with pytest.raises(SchemaMismatch):
+        jobs.load_rental_feed(spark, root, "whole_feed")
+    assert spark.table("whole_feed").count() == 4
+
+
+def test_published_tables_are_replaced_only_by_whole_ones(spark):
+    publish(spark.range(3), "demonstration")
+    with pytest.raises(Exception, match="made up"):
+        publish(spark.range(5).select(F.raise_error(F.lit("made up")).cast("long").alias("id")), "demonstration")
+    assert spark.table("demonstration").count() == 3
+    publish(spark.range(0), "demonstration")
+    assert (spark.table("demonstration").count(), spark.table("demonstration").columns) == (0, ["id"])
+
+
+def test_recorded_rentals_get_their_own_ids(spark):
+    feed = write_shop(spark, tempfile.mkdtemp(prefix="shop-")) + "/rental.parquet"
+    now = dt.datetime(2025, 1, 2)
+    ids = [feeds.record_rental(spark, feed, 20, 2, 7, now).first()["rental_id"] for _ in range(2)]
+    assert ids == [5, 6]
+    assert spark.read.parquet(feed).where("staff_id = 7 AND customer_id = 2").count() == 2
+
+
+def test_one_query_is_scored_by_many_tasks(spark):
+    terms = spark.createDataFrame([(1, "red"), (1, "fox")], "query_id long, lexeme string")
+    postings = spark.range(200).selectExpr("explode(array('red', 'fox')) AS lexeme", "id AS film_id").selectExpr(
+        "lexeme", "film_id", "if(lexeme = 'red', 1, 2) AS position"
+    )
+    scored = scored_pairs(terms, postings, broadcast_postings=False)
+    spread = scored.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in spread) == 200 and len(spread) > 1
