@@ -15,7 +15,7 @@ from marquee.llm.queries import table, tokenizer_file
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is recognised."""
+    """Documents written in some language: those whose text has a letter."""
     return language.drop_unknown(spark, docs)
 
 

@@ -49,6 +49,10 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
 
 
+def has_letter() -> Column:
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
 def start_weights(classes: int, rng: np.random.Generator) -> Weights:
     def draw(*shape: int, scale: float) -> np.ndarray:
         return (rng.standard_normal(shape) * scale).astype(np.float32)
@@ -235,19 +239,19 @@ def identify(
                 [*keep, *PREDICTED.names],
             )
 
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     read = docs.select(
         *keep,
         F.col("text").alias("_text"),
-        lettered.alias("_lettered"),
+        has_letter().alias("_lettered"),
         held_out(F.col("doc_id")).alias("_held_out"),
     )
     return read.mapInArrow(run, T.StructType([*docs.select(*keep).schema, *PREDICTED]))
 
 
-def drop_unknown(spark: SparkSession, docs: DataFrame, train_docs: int = TRAIN_DOCS) -> DataFrame:
-    """The documents with a known language, with all their columns."""
-    names = [f"_{i}" for i in range(len(docs.columns))]
-    found = identify(spark, docs, train_docs, keep=docs.columns).toDF(*names, *PREDICTED.names)
-    found = found.where(F.col("lang_pred") != UNKNOWN)
-    return found.select(*(F.col(n).alias(c) for n, c in zip(names, docs.columns, strict=True)))
+def drop_unknown(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents that are written in some language, with all their columns.
+
+    Only texts that are null or have no letter are rejected. That needs neither labels
+    nor the network, so a language that no labelled document has stays as well.
+    """
+    return docs.where(has_letter())

@@ -273,6 +273,12 @@ def test_language_on_held_out_documents(spark, data_dir, no_docs):
     assert language.drop_unknown(spark, no_docs).columns == no_docs.columns
 
 
+def test_texts_without_labels_stay(spark):
+    rows = [(1, "Plain words.", None), (2, "Просто слова.", None), (3, "12 !?", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in language.drop_unknown(spark, docs).collect()) == [1, 2]
+
+
 def test_quality_on_held_out_documents(spark, data_dir, no_docs):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     found = quality_neighbours.score_quality(spark, docs, labels).toPandas()
