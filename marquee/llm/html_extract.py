@@ -8,7 +8,9 @@ edges, stronger the closer they stand in the tree. The minimum cut separates
 content from boilerplate at the least total cost.
 
 A null or empty page gives an empty text; so does one without content. Unclosed
-elements and tags end where the next block or the page ends. Pages of any length
+elements and tags end where the next block or the page ends; only a script, style,
+title, text area or inline frame without an end tag takes in the rest of the page,
+as it does in browsers. Pages of any length
 are labelled whole, in time that grows with the number of blocks. Repeated rows
 give repeated results, an empty table an empty one. Extra columns are ignored.
 """
@@ -32,10 +34,16 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Elements whose content is no text of the page.
-UNREAD = frozenset(
-    "script style title noscript template textarea iframe object svg math select option".split()
-)
+#: Elements whose content is no markup: it ends at the first end tag of theirs.
+RAW_TEXT = frozenset("script style title textarea iframe".split())
+#: Elements whose content is markup, but no text of the page.
+UNREAD = frozenset("noscript template object svg math select option".split())
+#: Elements in which ``/>`` ends a tag's element.
+DRAWINGS = frozenset(("svg", "math"))
+#: Unread elements that hold no blocks, so that a block ends them.
+WITHOUT_BLOCKS = DRAWINGS | {"select", "option"}
+#: Parts of drawings that hold blocks all the same.
+BLOCKS_IN_DRAWINGS = frozenset(("foreignobject", "annotation-xml"))
 INLINE = frozenset(
     "a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small "
     "span strong sub sup time tt u var wbr".split()
@@ -68,6 +76,10 @@ class Element:
     parent: Element | None
     boilerplate: bool = False
     content: bool = False
+    unread: bool = False
+    drawing: bool = False
+    #: Where a block that starts in here belongs, if not in here.
+    outside: Element | None = None
 
 
 @dataclass(slots=True)
@@ -91,7 +103,7 @@ class Page:
         text = " ".join(html.unescape("".join(self.parts)).split())
         if text:
             place = self.top
-            while place.tag in INLINE:
+            while place.tag in INLINE or place.unread:
                 place = place.parent
             heading = len(place.tag) == 2 and place.tag[0] == "h"
             self.blocks.append(Block(place, text, self.link_chars, heading))
@@ -100,6 +112,11 @@ class Page:
     def open(self, tag: str, attributes: str) -> None:
         if tag == "br":
             self.parts.append(" ")
+        if self.top.outside and tag in ENDS_PARAGRAPH and tag != "hr":
+            self.top = self.top.outside
+        if self.top.unread or tag in UNREAD:
+            self.open_unread(tag)
+            return
         if tag not in INLINE:
             if tag in ENDS_PARAGRAPH:
                 self.close("p", ENDS_PARAGRAPH - {"p"})
@@ -122,6 +139,19 @@ class Page:
             new.content |= bool(names & CONTENT_NAMES)
         self.top = new
 
+    def open_unread(self, tag: str) -> None:
+        """Open an element whose text is left out; the text around it stays one block."""
+        if tag in VOID:
+            return
+        if tag == "option":
+            self.close(tag, frozenset(("select", "datalist")))
+        up = self.top
+        new = Element(tag, up.depth + 1, up, up.boilerplate, up.content, unread=True)
+        if tag not in BLOCKS_IN_DRAWINGS:
+            new.drawing = up.drawing or tag in DRAWINGS
+            new.outside = up.outside or (up if tag in WITHOUT_BLOCKS else None)
+        self.top = new
+
     def close(self, tag: str, barriers: frozenset[str] = frozenset()) -> None:
         """End the nearest open ``tag`` and all inside it, unless a barrier stands between."""
         found = self.top
@@ -129,7 +159,7 @@ class Page:
             if found.parent is None or found.tag in barriers:
                 return
             found = found.parent
-        if tag not in INLINE:
+        if tag not in INLINE and not found.unread:
             self.flush()
         self.top = found.parent
 
@@ -148,24 +178,38 @@ def named(attributes: str) -> set[str]:
 
 def read_blocks(page: str) -> list[Block]:
     found, at = Page(), 0
+    last_end: dict[str, int] = {}
+
+    def ends_later(tag: str) -> bool:
+        if tag not in last_end:
+            ends = re.finditer(rf"</{tag}\b", page, re.I)
+            last_end[tag] = max((m.start() for m in ends), default=-1)
+        return last_end[tag] >= at
+
     while m := MARKUP.search(page, at):
         text = page[at : m.start()]
-        found.parts.append(text)
+        if not found.top.unread:
+            found.parts.append(text)
         at = m.end()
         tag = (m[2] or "").lower()
-        in_link = found.top.tag == "a"
+        in_link = found.top.tag == "a" and not found.top.unread
         if in_link:
             found.link_chars += len(text)
         if not tag:
             continue
         if m[1]:
             found.close(tag)
-        elif tag in UNREAD:
+        elif found.top.drawing or tag in DRAWINGS:
+            if not m[3].endswith("/") and (found.top.drawing or ends_later(tag)):
+                found.open(tag, m[3])
+        elif tag in RAW_TEXT:
             end = re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I).search(page, at)
             at = end.end() if end else len(page)
-        else:
+        elif tag not in UNREAD or tag == "option" or ends_later(tag):
+            # Other unread elements that nothing ends are taken as empty.
             found.open(tag, m[3])
-    found.parts.append(page[at:])
+    if not found.top.unread:
+        found.parts.append(page[at:])
     found.flush()
     return found.blocks
 

@@ -247,6 +247,27 @@ def test_main_text_of_invented_pages(spark):
     assert found == ["A & B\nFirst line\nSecond <line> goes on here.\nThird.", "", "", "", "Plain text."]
 
 
+@pytest.mark.parametrize(
+    "unread",
+    [
+        "<datalist><option value='a'><option value='b'></datalist>",
+        "<select><option>One<option>Two</select>",
+        "<select><option>One<option>Two",
+        "<svg viewBox='0 0 1 1'/>",
+        "<svg><title/><path d='M0 0'/><text>Drawn</text></svg>",
+        "<svg><path d='M0 0'>",
+        "<object data='a.swf'><p>No player</p></object>",
+        "<object data='a.swf'>",
+        "<script>'<p>'</script>",
+    ],
+)
+def test_text_after_unread_elements_stays(unread):
+    article = "<article><p>The first line of the text.</p><p>One <svg><path/></svg>more line.</p></article>"
+    expected = "The first line of the text.\nOne more line."
+    assert html_extract.main_text(f"<div>{unread}</div>{article}") == expected
+    assert html_extract.main_text(f"{unread}{article}<svg></svg><select></select>") == expected
+
+
 def test_cut_is_the_cheapest_of_all():
     rng = random.Random(6)
     for _ in range(50):
