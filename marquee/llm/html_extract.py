@@ -3,7 +3,9 @@
 A page is read into blocks of text with their place in the element tree. Tag,
 class, link and text features give each block a cost for being called
 boilerplate and one for being called content; these are the capacities from the
-source and to the sink. Blocks that follow each other are joined by smoothness
+source and to the sink. Names such as ``sidebar`` and form tags weigh less the more of
+the page's text they hold, for then they name a wrapper of the whole page. An article
+or main element ends what it would inherit, except in comments and asides. Blocks that follow each other are joined by smoothness
 edges, stronger the closer they stand in the tree. The minimum cut separates
 content from boilerplate at the least total cost.
 
@@ -55,7 +57,7 @@ ENDS_PARAGRAPH = frozenset(
 #: An opening tag closes an open element of the same group.
 SIBLINGS = {t: g for g in (("li",), ("dt", "dd"), ("tr",), ("td", "th")) for t in g}
 
-BOILERPLATE_TAGS = frozenset("nav aside footer form button menu dialog".split())
+BOILERPLATE_TAGS = frozenset("nav aside footer button menu dialog".split())
 BOILERPLATE_NAMES = frozenset(
     "ad ads adv advert advertisement advertising adsense sponsor sponsored promo promotion banner "
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar sidebar aside "
@@ -64,9 +66,20 @@ BOILERPLATE_NAMES = frozenset(
     "signup login share sharing social related recommended recommendations widget search form "
     "copyright contentinfo complementary hidden".split()
 )
+#: Those among them that hold articles which are not the page's own.
+BESIDE_NAMES = frozenset(
+    "aside comment comments commentlist reply replies respond discussion disqus sidebar related "
+    "recommended recommendations".split()
+)
+#: Class names that tell what else the page has or how a box is cut off, not what it holds.
+LAYOUT_NAMES = re.compile(r"\b(?:has|with|no|without|overflow(?:-[xy])?)[-_][\w-]+")
 CONTENT_TAGS = frozenset(("article", "main"))
 CONTENT_NAMES = frozenset("article content post story entry main body text".split())
 CERTAIN = 50.0
+#: Cost of calling text content in spite of a name or form tag, and the share of the page's
+#: text outside such an element below which the cost shrinks.
+NAMED = 8.0
+WRAPPER_REST, BESIDE_REST = 0.5, 0.05
 
 
 @dataclass(slots=True)
@@ -74,7 +87,15 @@ class Element:
     tag: str
     depth: int
     parent: Element | None
-    boilerplate: bool = False
+    #: Boilerplate for certain, and lying in or being comments or an aside.
+    certain: bool = False
+    beside: bool = False
+    #: What ``NAMED`` shrinks by; 0 without a boilerplate name.
+    rest: float = 0.0
+    #: Whether it ends the boilerplate cost that it would inherit.
+    fresh: bool = False
+    boilerplate: float = 0.0
+    chars: int = 0
     content: bool = False
     unread: bool = False
     drawing: bool = False
@@ -95,6 +116,8 @@ class Page:
     """Collects blocks while the markup is read."""
 
     top: Element = field(default_factory=lambda: Element("", 0, None))
+    #: Elements that hold blocks or could, parents first.
+    elements: list[Element] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
     link_chars: int = 0
@@ -127,16 +150,28 @@ class Page:
         if tag in VOID:
             return
         up = self.top
-        new = Element(tag, up.depth + 1, up, up.boilerplate, up.content or tag in CONTENT_TAGS)
+        new = Element(tag, up.depth + 1, up, content=up.content or tag in CONTENT_TAGS)
+        new.fresh = tag in CONTENT_TAGS and not up.beside
+        new.certain = up.certain and not new.fresh
+        new.beside = up.beside or tag == "aside"
         if tag in BOILERPLATE_TAGS or tag == "header" and not up.content:
-            new.boilerplate = True
-        elif attributes and not attributes.isspace():
-            names = named(attributes)
+            new.certain = True
+        else:
+            names = named(attributes) if attributes and not attributes.isspace() else set()
             inside = "header" in names and not up.content and tag not in ("h1", "body")
-            new.boilerplate |= tag not in ("html", "body") and bool(
-                inside or names & BOILERPLATE_NAMES and not names & {"article", "story", "main"}
-            )
+            if "not shown" in names and tag not in ("html", "body"):
+                new.certain = True
+            elif tag not in ("html", "body") and (
+                tag == "form"
+                or inside
+                or names & BOILERPLATE_NAMES
+                and not names & {"article", "story", "main"}
+            ):
+                beside = bool(names & BESIDE_NAMES)
+                new.rest = BESIDE_REST if beside else WRAPPER_REST
+                new.beside |= beside
             new.content |= bool(names & CONTENT_NAMES)
+        self.elements.append(new)
         self.top = new
 
     def open_unread(self, tag: str) -> None:
@@ -146,7 +181,7 @@ class Page:
         if tag == "option":
             self.close(tag, frozenset(("select", "datalist")))
         up = self.top
-        new = Element(tag, up.depth + 1, up, up.boilerplate, up.content, unread=True)
+        new = Element(tag, up.depth + 1, up, unread=True)
         if tag not in BLOCKS_IN_DRAWINGS:
             new.drawing = up.drawing or tag in DRAWINGS
             new.outside = up.outside or (up if tag in WITHOUT_BLOCKS else None)
@@ -165,14 +200,15 @@ class Page:
 
 
 def named(attributes: str) -> set[str]:
-    """The words in an element's class, id and role; ``hidden`` if it is not shown."""
+    """The words in an element's class, id and role; ``not shown`` if it is hidden."""
     words: set[str] = set()
     for name, *values in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
         if name in ("class", "id", "role"):
-            words.update(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value).lower()))
+            value = LAYOUT_NAMES.sub(" ", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value).lower())
+            words.update(re.findall(r"[a-z]+", value))
         elif name == "hidden" or name == "style" and re.search(r"display\s*:\s*none", value):
-            words.add("hidden")
+            words.add("not shown")
     return words
 
 
@@ -211,15 +247,36 @@ def read_blocks(page: str) -> list[Block]:
     if not found.top.unread:
         found.parts.append(page[at:])
     found.flush()
+    weigh_elements(found)
     return found.blocks
 
 
+def weigh_elements(page: Page) -> None:
+    """Set each element's boilerplate cost from its names and its share of the page's text."""
+    total = 0
+    for block in page.blocks:
+        if not block.element.certain:
+            size = max(0, len(block.text) - block.link_chars)
+            block.element.chars += size
+            total += size
+    for element in reversed(page.elements):
+        element.parent.chars += element.chars
+    for element in page.elements:
+        inherited = 0.0 if element.fresh else element.parent.boilerplate
+        own = 0.0
+        if element.certain:
+            own = CERTAIN
+        elif element.rest:
+            own = NAMED * min(1.0, (1 - element.chars / max(total, 1)) / element.rest)
+        element.boilerplate = max(inherited, own)
+
+
 def costs(block: Block) -> tuple[float, float]:
     """Cost of calling the block boilerplate, and of calling it content."""
     place, size = block.element, len(block.text)
     content = 4.0 * place.content + 1.0 * (place.tag == "p" or block.heading)
     content += min(size / 100, 2.0) + 0.5 * (block.text[-1] in ".!?:;…\"'”»")
-    boilerplate = CERTAIN * place.boilerplate + 4.0 * (block.link_chars > size / 2)
+    boilerplate = place.boilerplate + 4.0 * (block.link_chars > size / 2)
     boilerplate += 1.0 * (size < 25) + 1.0 * (place.tag == "li")
     return content, boilerplate
 

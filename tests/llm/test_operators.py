@@ -268,6 +268,29 @@ def test_text_after_unread_elements_stays(unread):
     assert html_extract.main_text(f"{unread}{article}<svg></svg><select></select>") == expected
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        "<form id='aspnetForm'>",
+        "<div class='site has-sidebar'>",
+        "<div class='overflow-hidden'>",
+        "<div class='page comments-open'>",
+        "<div id='search-page'>",
+    ],
+)
+@pytest.mark.parametrize("inner", ["<main><article>", "<div>"])
+def test_articles_in_named_wrappers_stay(wrapper, inner):
+    lines = [f"Line {i} of the text goes on for a while, as lines of articles do." for i in range(6)]
+    ends = inner.replace("<", "</") if inner == "<div>" else "</article></main>"
+    page = (
+        f"<body>{wrapper}<nav><a href='/'>Home</a></nav>{inner}<h1>The heading</h1>"
+        + "".join(f"<p>{x}</p>" for x in lines)
+        + f"{ends}<div class='sidebar'><p>Other things that one may read here.</p></div>"
+        "<div id='comments'><article><p>A reader says that this is a pleasant text.</p></article></div>"
+    )
+    assert html_extract.main_text(page) == "\n".join(["The heading", *lines])
+
+
 def test_cut_is_the_cheapest_of_all():
     rng = random.Random(6)
     for _ in range(50):
