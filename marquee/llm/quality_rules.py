@@ -5,7 +5,9 @@ text (words, symbols, stop words, lines) into one Spark projection that yields
 the counts and the verdict in the same pass over the table, with built-in
 functions only.
 
-A null or empty text has no words and fails. Each row is judged on its own, so
+Stop words are counted in the languages of ``STOP_WORDS``; their share is not asked of
+texts in other scripts. Words are what white space parts, so a text in a script that
+writes without spaces has few. A null or empty text has no words and fails. Each row is judged on its own, so
 repeated rows get equal verdicts and no text length is special. Repeated word
 windows are found by 64-bit hashes inside one text. Extra columns are ignored.
 """
@@ -19,13 +21,54 @@ WORD_GAP = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8
 
-#: Common function words of English, German, French and Spanish.
-STOP_WORDS = (
-    "the of and to in is that with for be this are it was on by from at an as "
-    "der die das und den zu in ist ein eine von mit auf für des dem nicht sich auch "
-    "le la les de des et un une du en est que qui dans pour par sur au avec pas "
-    "el los las del y un una que en por con para se su es al lo como no"
-)
+#: Common function words by language, in the Latin, Cyrillic and Greek scripts.
+STOP_WORDS = {
+    "en": "the of and to in is that with for be this are it was on by from at an as",
+    "de": "der die das und den zu in ist ein eine von mit auf für des dem nicht sich auch",
+    "fr": "le la les de des et un une du en est que qui dans pour par sur au avec pas",
+    "es": "el los las del y un una que en por con para se su es al lo como no",
+    "af": "die en van het is in wat nie dat vir met om te op was",
+    "az": "və bu bir ilə üçün də da ki olan daha sonra",
+    "ca": "el la els les de i que en per amb un una del és no al",
+    "cs": "a v na je se že s z do to o jako pro ale by jsou byl",
+    "cy": "y yr yn a i o ar ac am ei mae oedd wedi gan",
+    "da": "og i at det en den til er som på de med for af ikke var et",
+    "et": "ja on ei see et ta oli ka kui oma mis aga ning",
+    "eu": "eta da bat ez du zen dira ere izan baina dute",
+    "fi": "ja on ei se että hän oli joka mutta ovat myös kun niin ole",
+    "ga": "an na agus ar is a i go le do ag bhí sé tá",
+    "gl": "o a os as de e que en un unha do da para con non por",
+    "hr": "i u je na se da su za od s a kao koji što iz nije",
+    "hu": "a az és hogy nem is egy volt ez meg de csak már ha",
+    "id": "yang dan di dari ini itu untuk dengan pada adalah tidak ke dalam oleh akan",
+    "is": "og að í á er sem var það til um við ekki með en",
+    "it": "il di e la che un una per è in del della con non le si da sono al",
+    "lt": "ir kad yra į iš su buvo ne tai kaip jis bet o",
+    "lv": "un ir ka ar no uz bija tas par kas arī bet nav",
+    "nl": "de het een van en in is dat op te met voor zijn niet aan er",
+    "no": "og i det er som på en til av for at med de ikke har var et",
+    "pl": "i w na z się nie do to że jest o jak za od po dla ale",
+    "pt": "o a os as de e que do da em um uma para com não no na por se",
+    "ro": "și şi de la în a cu pe nu un o este din care să că pentru",
+    "sk": "a v na je sa že s z do to o ako pre ale by sú bol",
+    "sl": "in je v na se da so za z ki pa ne tudi kot bi",
+    "sq": "të e në dhe i një për me që nga është më si u",
+    "sv": "och i att det en som är på av för med den till inte de ett var",
+    "sw": "ya na wa kwa ni katika za la cha kuwa hii huo kama yake",
+    "tl": "ang ng sa na mga ay at si ni hindi ito para",
+    "tr": "ve bir bu da de için ile çok olarak ne gibi daha olan ama sonra",
+    "vi": "và của là có được cho không một trong các những với người này đã",
+    "be": "і ў не на што з да як у а гэта за яго ён",
+    "bg": "и на да се не за от е в с че са като по но",
+    "kk": "және бұл бір мен үшін де да деп осы болды еді",
+    "mk": "и на да се во од за не е со што ќе како по",
+    "ru": "и в не на я что он с это как по но из у к за а от его она было",
+    "sr": "и у је на се да су за од с а као који што из није",
+    "uk": "і в не на що з та до як у за це він є але його й",
+    "el": "και το να η ο του της την με για που τα στο είναι από δεν τον των θα στην",
+}
+#: A letter of the scripts of ``STOP_WORDS``.
+COVERED_LETTER = r"[\p{IsLatin}\p{IsCyrillic}\p{IsGreek}]"
 
 #: Ratio, smallest and largest allowed value (None: no limit).
 THRESHOLDS = (
@@ -47,13 +90,24 @@ RATIOS = {
 }
 
 
+#: Texts that a ratio does not judge. Stop words are none where most letters are of other scripts.
+EXEMPT = {
+    "stop_word_share": (
+        f"2 * regexp_count(text, r'{COVERED_LETTER}') < regexp_count(text, r'\\p{{L}}')"
+    ),
+}
+
+
 def compile_rules(thresholds=THRESHOLDS) -> Column:
-    """One boolean expression: every ratio lies in its range."""
+    """One boolean expression over counts and ``text``: every ratio that applies lies in its range."""
     tests = []
     for ratio, low, high in thresholds:
         value = f"({RATIOS[ratio]})"
-        tests += [f"{value} >= {low}"] if low is not None else []
-        tests += [f"{value} <= {high}"] if high is not None else []
+        own = [f"{value} >= {low}"] if low is not None else []
+        own += [f"{value} <= {high}"] if high is not None else []
+        if own and ratio in EXEMPT:
+            own = [f"({' AND '.join(own)} OR {EXEMPT[ratio]})"]
+        tests += own
     return F.expr(" AND ".join(tests) or "true")
 
 
@@ -102,7 +156,7 @@ def judge(docs: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
     ``base_failed`` marks texts under 20 words or with over 30 % repeated words;
     ``kept`` is true where the text passes that and every threshold.
     """
-    stop_words = ", ".join(f"'{w}'" for w in sorted(set(STOP_WORDS.split())))
+    stop_words = ", ".join(f"'{w}'" for w in sorted(set(" ".join(STOP_WORDS.values()).split())))
     text = F.coalesce("text", F.lit(""))
     words = F.filter(F.split(text, WORD_GAP), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
@@ -119,8 +173,10 @@ def judge(docs: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
         F.expr(f"size(filter(words, w -> lower(w) IN ({stop_words})))")
         .cast("long")
         .alias("n_stop_words"),
+        "text",
     )
     failed = F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words")
-    return counts.withColumn("base_failed", failed).withColumn(
+    judged = counts.withColumn("base_failed", failed).withColumn(
         "kept", F.when(F.col("base_failed"), False).otherwise(compile_rules(thresholds))
     )
+    return judged.drop("text")

@@ -233,6 +233,25 @@ def test_rule_counts_match_plain_python(docs, texts, no_docs):
     assert quality_rules.judge(no_docs).count() == 0
 
 
+def test_clean_texts_of_other_languages_are_kept(spark):
+    texts = [
+        "Утром мы вышли из дома и пошли к реке, где на берегу стояла старая лодка. Вода была тихой, "
+        "и солнце медленно поднималось над лесом, но ветер с севера нёс холод.",
+        "Το πρωί φύγαμε από το σπίτι και πήγαμε στο ποτάμι, όπου μια παλιά βάρκα ήταν δεμένη στην όχθη. "
+        "Το νερό ήταν ήσυχο και ο ήλιος ανέβαινε αργά πάνω από το δάσος.",
+        "Sabah evden çıktık ve nehre doğru yürüdük; kıyıda eski bir tekne duruyordu. Su çok sakindi, güneş "
+        "ormanın üzerinde yavaşça yükseliyordu ama kuzeyden gelen rüzgar soğuktu ve bu bizi üşüttü.",
+        "في الصباح خرجنا من البيت ومشينا إلى النهر حيث كان قارب قديم يقف على الضفة وكان الماء هادئا "
+        "والشمس ترتفع ببطء فوق الغابة لكن الريح كانت باردة جدا",
+        "सुबह हम घर से निकले और नदी की ओर चले जहाँ किनारे पर एक पुरानी नाव खड़ी थी पानी शांत था और "
+        "सूरज धीरे धीरे जंगल के ऊपर उठ रहा था",
+        " ".join(f"keyword{chr(97 + i)}" for i in range(25)),
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(quality_rules.judge(docs))
+    assert [found[i]["kept"] for i in range(len(texts))] == [True] * 5 + [False]
+
+
 def test_main_text_of_invented_pages(spark):
     page = (
         "<html><head><title>t</title><script>var t='</p>';</script></head><body><nav><a href='/'>Home</a></nav>"
