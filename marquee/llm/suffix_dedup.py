@@ -7,7 +7,9 @@ cross documents and are judged on the texts as they came.
 1. Each task cuts its texts into pieces whose strings share their least 8-byte
    hash, and deals pieces to shards by that hash. Equal strings always meet in one
    shard, whatever surrounds them. Pieces that repeat within the task are settled
-   there and travel once, so a passage with any number of copies stays small.
+   there and travel once, so a passage with any number of copies stays small. Hashes
+   that a sample shows to hold more strings than a shard should are split by the least
+   hash under another function, which equal strings share as well.
 2. A shard first settles pieces that are equal as a whole. Those that share only
    some strings go into suffix arrays, sorted by Larsson and Sadakane's refinement
    of groups that are still tied; common prefixes with the neighbour tell which
@@ -44,6 +46,10 @@ PART_BYTES = 3 << 20
 SHARD_BYTES = 1 << 21
 BUCKET_BYTES = 1 << 24
 ARRAY_BYTES = 1 << 22
+#: One block of text in so many is read to find the hashes that hold too many strings. They
+#: are split up to SPLITS times. The sample decides how work is dealt, never what is found.
+SAMPLED, SAMPLE_BYTES = 512, 1 << 12
+SPLITS = 3
 NO_ID = np.iinfo(np.int64).max
 
 #: Columns of a piece beside its text: document, text's check sum, place and size in bytes.
@@ -81,8 +87,25 @@ def string_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int)
     return mix((sums[starts + sizes] - sums[starts]) * powers(STEP_BACK, len(data) + 1)[starts])
 
 
-def cut_pieces(data: np.ndarray, bounds: np.ndarray, length: int):
-    """Pieces of the texts between ``bounds``: text row, start, size and the hash they share."""
+def split_values(
+    value: np.ndarray, large: np.ndarray, words: np.ndarray, place: np.ndarray, width: int, salt: int
+) -> None:
+    """Replace those hashes that are in ``large`` by ones that also depend on another least hash."""
+    heads = np.flatnonzero(np.concatenate([[True], value[1:] != value[:-1]]))
+    sizes = np.diff(np.append(heads, len(value)))
+    split = np.flatnonzero(np.repeat(np.isin(value[heads], large), sizes))
+    other = np.uint64(salt * STEP % (1 << 64))
+    for at in range(0, len(split), 1 << 16):
+        own = split[at : at + (1 << 16)]
+        least = mix(words[place[own][:, None] + np.arange(width)] ^ other).min(1)
+        value[own] = (mix(least ^ value[own].astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)
+
+
+def cut_pieces(data: np.ndarray, bounds: np.ndarray, length: int, large: tuple[np.ndarray, ...] = ()):
+    """Pieces of the texts between ``bounds``: text row, start, size and the hash they share.
+
+    ``large`` has the hashes to split, and those of the results to split again.
+    """
     none = np.zeros(0, np.int64)
     if len(data) < length:
         return none, none, none, none.astype(np.uint32)
@@ -99,6 +122,10 @@ def cut_pieces(data: np.ndarray, bounds: np.ndarray, length: int):
     if not len(place):
         return none, none, none, none.astype(np.uint32)
     value, owner = least[place], row[place]
+    if large:
+        words = long_words(data)
+        for salt, values in enumerate(large, 1):
+            split_values(value, values, words, place, length - ANCHOR + 1, salt)
     new = np.flatnonzero(
         np.concatenate([[True], (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])])
     )
@@ -152,7 +179,35 @@ def spread(keys: np.ndarray, parts: int) -> np.ndarray:
     return (mix(keys.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
 
 
+def large_values(docs: DataFrame, length: int) -> tuple[np.ndarray, ...]:
+    """Hashes with more strings than a shard should hold, then those left after each split."""
+    large: tuple[np.ndarray, ...] = ()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, _ = utf8_buffer(batch.column("text"))
+            step = SAMPLED * SAMPLE_BYTES
+            begins = np.arange(zlib.crc32(data) // SAMPLE_BYTES % SAMPLED * SAMPLE_BYTES, len(data), step)
+            sizes = np.minimum(SAMPLE_BYTES, len(data) - begins)
+            bounds = np.concatenate([[0], np.cumsum(sizes)])
+            _, _, size, value = cut_pieces(gather(data, begins, sizes), bounds, length, large)
+            yield pa.RecordBatch.from_pydict(
+                {"value": value.astype(np.int64), "n": (size - length + 1).astype(np.int64)}
+            )
+
+    while len(large) < SPLITS:
+        counts = docs.select("text").mapInArrow(count, "value long, n long").groupBy("value")
+        found = counts.agg(F.sum("n").alias("n")).where(F.col("n") * SAMPLED > SHARD_BYTES).collect()
+        if not found:
+            break
+        # At most one value for each SHARD_BYTES of text.
+        large += (np.array([r["value"] for r in found], np.uint32),)
+    return large
+
+
 def deal_pieces(docs: DataFrame, shards: int, length: int) -> DataFrame:
+    large = large_values(docs, length) if shards > 1 else ()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, starts = utf8_buffer(batch.column("text"))
@@ -163,7 +218,7 @@ def deal_pieces(docs: DataFrame, shards: int, length: int) -> DataFrame:
                 sums = np.array(
                     [zlib.crc32(data[starts[r] : starts[r + 1]]) & 0xFFFF for r in rows], np.uint16
                 )
-                part, at, size, value = cut_pieces(text, bounds, length)
+                part, at, size, value = cut_pieces(text, bounds, length, large)
                 doc, place = ids[rows][part], at - bounds[part] + (begins - starts[rows])[part]
                 first, _ = first_of_each(string_hashes(text, at, size), doc)
                 known = first < doc

@@ -144,6 +144,30 @@ def test_repeated_passages_match_brute_force(spark, docs, texts, no_docs):
     assert suffix_dedup.cut_passages(spark, no_docs).count() == 0
 
 
+def test_common_hashes_are_split_without_losing_matches(spark, monkeypatch):
+    """Invented texts that hold one phrase everywhere, so many strings share its hash."""
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(3000)]
+    texts = [" ".join(f"{w} of the same" for w in rng.choices(words, k=150)) for _ in range(60)]
+    texts += [a[500:900] + b[300:700] for a, b in zip(texts[:20], texts[20:40], strict=True)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole = sorted(map(tuple, suffix_dedup.cut_passages(spark, docs).collect()))
+    assert sum(r[2] for r in whole) > 10000
+    monkeypatch.setattr(suffix_dedup, "SAMPLED", 1)
+    monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 5000)
+    large = suffix_dedup.large_values(docs, 50)
+    assert large
+    data = "".join(texts).encode()
+    sizes = []
+    for split in ((), large):
+        _, _, size, value = suffix_dedup.cut_pieces(
+            np.frombuffer(data, np.uint8), np.array([0, len(data)]), 50, split
+        )
+        sizes.append(np.bincount(np.unique(value, return_inverse=True)[1], size - 49).max())
+    assert sizes[1] < sizes[0] / 5
+    assert sorted(map(tuple, suffix_dedup.cut_passages(spark, docs).collect())) == whole
+
+
 def test_large_shards_merge_their_arrays(monkeypatch):
     monkeypatch.setattr(suffix_dedup, "ARRAY_BYTES", 300)
     rng = np.random.default_rng(3)
