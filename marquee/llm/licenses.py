@@ -1,34 +1,101 @@
 """Licences of files: TF-IDF matches of their text, and inheritance down the tree.
 
-Words of each file and of the licence templates are weighted by term frequency
-and inverse document frequency over all files' lines; a line that mentions a
-licence is compared with every template by sparse cosine. A file without a
+Templates are whole short licences, the openings of long ones, standard file headers and
+one-line notices. Each has a word that it cannot lack. Wherever a file has that word, as
+many words as the template has are cut out around it, so that both line up whatever the
+line breaks, comment signs and paragraphs. Their words are weighted by inverse document
+frequency over all such windows and compared by sparse cosine. A file without a
 licence of its own takes that of the licence file in its nearest ancestor
 directory, found by joining each directory's path with its ancestors'.
 
-Only lines with a word of ``MENTIONS`` are scored, which is where a template can
-match at all. A null or empty text has no licence of its own; a null path
-inherits none. Ties go to the template that comes first by name, and to the
-licence file whose path comes first. Repeated rows get equal results, an empty
+A null or empty text has no licence of its own; a null path inherits none. Ties go to the
+licence that comes first by name, and to the licence file whose path comes first. A long
+licence is not recognised by a later part alone. Repeated rows get equal results, an empty
 table an empty one. Extra columns are ignored.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Licence identifier and the wording of its usual notice.
-TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license"),
-    ("CC-BY-4.0", "Licensed under the Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("MIT", "Released under the MIT License"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-)
-MENTIONS = r"(?i)licen[sc]e|copyright"
+WARRANTY = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER
+IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+BSD_2 = """Redistribution and use in source and binary forms, with or without modification, are
+permitted provided that the following conditions are met: 1. Redistributions of source code must
+retain the above copyright notice, this list of conditions and the following disclaimer. 2.
+Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+and the following disclaimer in the documentation and/or other materials provided with the
+distribution. """
+BSD_3 = """3. Neither the name of the copyright holder nor the names of its contributors may be used
+to endorse or promote products derived from this software without specific prior written permission."""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
+and associated documentation files (the "Software"), to deal in the Software without restriction,
+including without limitation the rights to use, copy, modify, merge, publish, distribute,
+sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions: The above copyright notice and this
+permission notice shall be included in all copies or substantial portions of the Software. THE
+SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.
+IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
+without fee is hereby granted, provided that the above copyright notice and this permission notice
+appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT
+SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE
+OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+
+#: Licence, the word to line up by, other words it needs, words it cannot have, and the wording.
+TEMPLATES = [
+    ("Apache-2.0", "apache", "2", "", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "apache", "2", "", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("BSD-2-Clause", "redistribution", "", "endorse", BSD_2 + WARRANTY),
+    ("BSD-3-Clause", "redistribution", "endorse", "", BSD_2 + BSD_3 + WARRANTY),
+    ("BSD-3-Clause", "bsd", "", "", "Use of this source code is governed by a BSD-style license"),
+    ("CC-BY-4.0", "attribution", "4", "noncommercial sharealike noderivatives",
+     "Licensed under the Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-NC-4.0", "nc", "by 4", "sa nd", "Licensed under CC BY-NC 4.0"),
+    ("CC-BY-NC-4.0", "noncommercial", "attribution 4", "sharealike noderivatives",
+     "Licensed under the Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("ISC", "permission", "fee", "", ISC),
+    ("ISC", "isc", "", "", "Released under the ISC License"),
+    ("MIT", "permission", "sublicense", "", MIT),
+    ("MIT", "mit", "", "", "Released under the MIT License"),
+    ("MPL-2.0", "mozilla", "2", "",
+     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MPL-2.0", "mozilla", "2", "", "Mozilla Public License Version 2.0 1. Definitions 1.1. Contributor"),
+]
+for _licence, _kind, _version, _date in (
+    ("GPL-2.0", "General", "2", "June 1991"),
+    ("GPL-3.0", "General", "3", "29 June 2007"),
+    ("LGPL-2.1", "Lesser General", "2.1", "February 1999"),
+    ("LGPL-3.0", "Lesser General", "3", "29 June 2007"),
+    ("AGPL-3.0", "Affero General", "3", "19 November 2007"),
+):
+    _name = f"GNU {_kind} Public License"
+    _needs = f"{_kind} {_version}".lower().replace(".", " ")
+    _lacks = "" if " " in _kind else "lesser affero"
+    TEMPLATES += [
+        (_licence, "gnu", _needs, _lacks, wording)
+        for wording in (
+            f"This work is licensed under the {_name}, version {_version}",
+            f"{_name} Version {_version}, {_date} Copyright (C) Free Software Foundation, Inc.",
+            "you can redistribute it and/or modify it under the terms of the "
+            f"{_name} as published by the Free Software Foundation, either version {_version} of the License",
+        )
+    ]
 LEAST_COSINE = 0.6
 #: File names that hold the licence of their whole directory.
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)[^/]*$"
@@ -38,48 +105,77 @@ def word_list(text):
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
+def template_rows() -> list[tuple]:
+    """``template, licence, anchor, before, size, needs, lacks, terms`` of each template."""
+    rows = []
+    for i, (licence, anchor, needs, lacks, wording) in enumerate(TEMPLATES):
+        words = re.findall(r"[^\W_]+", wording.lower())
+        terms = sorted(set(words))
+        rows.append((i, licence, anchor, words.index(anchor), len(words), needs.split(), lacks.split(), terms))
+    return rows
+
+
+def windows(files: DataFrame) -> DataFrame:
+    """``path, template, line``: the words of each file that line up with a template's."""
+    rows = template_rows()
+    anchors = sorted({r[2] for r in rows})
+    shapes = ", ".join(
+        f"named_struct('t', {t}, 'anchor', '{anchor}', 'before', {before}, 'size', {size})"
+        for t, _, anchor, before, size, *_ in rows
+    )
+    quoted = ", ".join(f"'{a}'" for a in anchors)
+    cut = "array_join(slice(words, greatest(h.i + 1 - s.before, 1), s.size), ' ')"
+    found = F.expr(
+        f"array_distinct(flatten(transform(filter(transform(words, (w, i) -> struct(w, i)), "
+        f"x -> x.w IN ({quoted})), h -> transform(filter(array({shapes}), s -> s.anchor = h.w), "
+        f"s -> struct(s.t AS template, {cut} AS line)))))"
+    )
+    return (
+        files.where(F.col("text").rlike(rf"(?i)(?<![\p{{L}}\p{{N}}])({'|'.join(anchors)})(?![\p{{L}}\p{{N}}])"))
+        .select("path", word_list(F.col("text")).alias("words"))
+        .select("path", F.explode(found).alias("found"))
+        .select("path", "found.template", "found.line")
+    )
+
+
 def own_licences(spark: SparkSession, files: DataFrame) -> DataFrame:
     """``path, licence, cosine``: the best template of each file that matches one."""
-    lines = (
-        files.select("path", F.explode(F.split("text", "\n")).alias("line"))
-        .where(F.col("line").rlike(MENTIONS))
-        .groupBy("path", "line")
-        .agg(F.count(F.lit(1)).alias("times"))
-    )
-    templates = spark.createDataFrame(TEMPLATES, "licence string, wording string")
-    distinct = lines.groupBy("line").agg(F.count(F.lit(1)).alias("files"))
+    # One row per template: a few dozen.
+    templates = spark.createDataFrame(
+        template_rows(),
+        "template int, licence string, anchor string, before int, size int, "
+        "needs array<string>, lacks array<string>, own array<string>",
+    ).select("template", "licence", "needs", "lacks", "own")
+    lines = windows(files).groupBy("path", "template", "line").agg(F.count(F.lit(1)).alias("times"))
+    distinct = lines.groupBy("template", "line").agg(F.count(F.lit(1)).alias("files"))
     terms = distinct.select(
-        "line", "files", F.explode(F.array_distinct(word_list(F.col("line")))).alias("word")
+        "template", "line", "files", F.explode(F.array_distinct(F.split("line", " "))).alias("word")
     )
     total = distinct.agg(F.sum("files").alias("total"))
-    # One row per template word: a few dozen.
-    template_terms = templates.select(
-        "licence", F.explode(F.array_distinct(word_list(F.col("wording")))).alias("word")
-    )
     rarity = terms.groupBy("word").agg(F.sum("files").alias("n")).crossJoin(F.broadcast(total))
     rarity = rarity.select("word", (F.log((1 + F.col("total")) / F.col("n")) + 1).alias("w"))
-    line_terms = terms.select("line", "word").join(rarity, "word")
-    known = template_terms.join(rarity, "word", "left").select(
-        "licence", "word", F.coalesce("w", F.lit(1.0)).alias("tw")
-    )
-    template_norms = known.groupBy("licence").agg(F.sqrt(F.sum(F.col("tw") ** 2)).alias("tn"))
-    line_norms = line_terms.groupBy("line").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("ln"))
+    known = templates.select("template", F.explode("own").alias("word")).join(rarity, "word", "left")
+    norms = known.groupBy("template").agg(F.sqrt(F.sum(F.coalesce("w", F.lit(1.0)) ** 2)).alias("tn"))
+    shared = F.when(F.array_contains("own", F.col("word")), F.col("w") ** 2).otherwise(0.0)
+    held = F.split("line", " ")
     best = (
-        line_terms.join(F.broadcast(known), "word")
-        .groupBy("line", "licence")
-        .agg(F.sum(F.col("w") * F.col("tw")).alias("dot"))
-        .join(F.broadcast(template_norms), "licence")
-        .join(line_norms, "line")
+        terms.join(rarity, "word")
+        .join(F.broadcast(templates.select("template", "own")), "template")
+        .groupBy("template", "line")
+        .agg(F.sum(shared).alias("dot"), F.sqrt(F.sum(F.col("w") ** 2)).alias("ln"))
+        .join(F.broadcast(norms), "template")
+        .join(F.broadcast(templates.drop("own")), "template")
         .withColumn("cosine", F.col("dot") / F.col("ln") / F.col("tn"))
         .where(F.col("cosine") >= LEAST_COSINE)
-        .groupBy("line")
-        .agg(F.min(F.struct(-F.col("cosine"), F.col("licence"))).alias("m"))
+        .where(F.size(F.array_except("needs", held)) == 0)
+        .where(~F.arrays_overlap("lacks", held))
+        .select("template", "line", F.struct((-F.col("cosine")).alias("col1"), "licence").alias("m"))
     )
     return (
-        lines.join(best, "line")
+        lines.join(best, ["template", "line"])
         .groupBy("path")
         .agg(F.min("m").alias("m"))
-        .select("path", F.col("m.licence").alias("licence"), (-F.col("m").getItem("col1")).alias("cosine"))
+        .select("path", F.col("m.licence").alias("licence"), (-F.col("m.col1")).alias("cosine"))
     )
 
 

@@ -397,6 +397,43 @@ def test_licences_are_matched_and_inherited(spark):
     }
 
 
+def test_whole_licences_and_broken_headers_are_found(spark):
+    go = "// Copyright 2009 The Authors.\n// Use of this source code is governed by a BSD-style\n// license that can be found"
+    mpl = "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy"
+    lesser = (
+        "# This library is free software; you can redistribute it and/or modify it under the terms of the GNU\n"
+        "# Lesser General Public License as published by the Free Software Foundation; either version 2.1 of\n# the License"
+    )
+    prose = "The river was calm and the boat lay at the bank while we walked on through the wood. " * 5
+    texts = {
+        "bsd3/LICENSE": "Copyright (c) 2020, A\n\n" + licenses.BSD_2 + licenses.BSD_3 + licenses.WARRANTY,
+        "bsd3/a.c": "int a;",
+        "bsd2/LICENSE": "Copyright (c) 2020, A\n\n" + licenses.BSD_2 + licenses.WARRANTY,
+        "mit/LICENSE": "Copyright (c) 2020 A\n\n" + licenses.MIT,
+        "isc/LICENSE": licenses.ISC,
+        "go/a.go": go,
+        "mpl/a.js": mpl,
+        "lgpl/a.h": lesser,
+        "agpl/COPYING": "GNU AFFERO GENERAL PUBLIC LICENSE\n   Version 3, 19 November 2007\n\n Copyright (C) 2007 Free Software",
+        "long/a.txt": f"{prose}Released under the MIT License. {prose}",
+        "none/a.txt": f"{prose}He gave us permission to use the boat. {prose}",
+    }
+    found = licenses.scan(spark, spark.createDataFrame(list(texts.items()), "path string, text string"))
+    assert {r["path"]: r["licence"] for r in found.collect()} == {
+        "bsd3/LICENSE": "BSD-3-Clause",
+        "bsd3/a.c": "BSD-3-Clause",
+        "bsd2/LICENSE": "BSD-2-Clause",
+        "mit/LICENSE": "MIT",
+        "isc/LICENSE": "ISC",
+        "go/a.go": "BSD-3-Clause",
+        "mpl/a.js": "MPL-2.0",
+        "lgpl/a.h": "LGPL-2.1",
+        "agpl/COPYING": "AGPL-3.0",
+        "long/a.txt": "MIT",
+        "none/a.txt": None,
+    }
+
+
 def test_pipeline_on_odd_rows(spark, docs, tmp_path):
     import corpus_pipeline
 
