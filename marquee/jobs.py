@@ -18,6 +18,7 @@ from marquee.operators import catalog as cat
 from marquee.operators import feeds, layout, maintenance, profiles, quality, recommend, reports
 from marquee.plans.storage import materialize, new_table_dir, publish, write_table
 from marquee.sources.tables import Tables, refuse_partial_files
+from marquee.streaming.rentals import merge_checked_rentals, merge_rentals
 
 DEFAULT_CUTOFF = dt.datetime(2025, 7, 1)
 
@@ -81,10 +82,25 @@ def payment_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_new_rental_refs(
-    spark: SparkSession, root: str, since: dt.datetime = DEFAULT_CUTOFF
+    spark: SparkSession, root: str, since: dt.datetime = DEFAULT_CUTOFF, table: str | None = None
 ) -> DataFrame:
+    """Rentals landed since then that name unknown customers or copies.
+
+    If there are none, the landed rentals are folded into the current-rental table at
+    ``table``; otherwise it stays as it is. By default that is a new table of the
+    rentals landed earlier.
+    """
     t = Tables(spark, root)
-    return quality.new_rental_ref_violations(t.rental, t.patron, t.inventory, since)
+    is_new = F.coalesce(F.col("last_update") >= F.lit(since), F.lit(False))
+    if table is None:
+        table = new_table_dir(spark, "current_rental")
+        merge_rentals(t.rental.where(~is_new), table)
+    batch = t.rental.where(is_new)
+    try:
+        merge_checked_rentals(batch, table, t.patron, t.inventory)
+    except quality.CheckFailed as refused:
+        return spark.read.parquet(refused.report)
+    return quality.new_rental_ref_violations(batch, t.patron, t.inventory).limit(0)
 
 
 def check_patron_deletes(

@@ -61,6 +61,21 @@ def test_unknown_references_refuse_the_whole_batch(spark):
     assert {r["rental_id"] for r in spark.read.parquet(table).collect()} == {1, 2}
 
 
+def test_the_reference_check_stores_only_batches_that_pass(spark):
+    root = write_shop(spark, tempfile.mkdtemp(prefix="shop-"))
+    t, table = Tables(spark, root), tempfile.mkdtemp(prefix="rentals-") + "/table"
+    merge_rentals(t.rental.where("rental_id = 1"), table)
+    since = dt.datetime(1990, 1, 1)
+    bad = tempfile.mkdtemp(prefix="shop-")
+    write_shop(spark, bad)
+    t.inventory.limit(0).write.mode("overwrite").parquet(f"{bad}/inventory.parquet")
+    assert jobs.check_new_rental_refs(spark, bad, since, table).count() > 0
+    assert {r["rental_id"] for r in spark.read.parquet(table).collect()} == {1}
+    assert jobs.check_new_rental_refs(spark, root, since, table).count() == 0
+    assert spark.read.parquet(table).count() == t.rental.select("rental_id").distinct().count()
+    assert jobs.check_new_rental_refs(spark, root, since).count() == 0
+
+
 def test_a_file_without_a_column_is_refused(spark):
     root = write_shop(spark, tempfile.mkdtemp(prefix="shop-"))
     assert jobs.load_rental_feed(spark, root, "whole_feed").count() == 4
