@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 from marquee.plans.storage import new_table_dir, write_table
 
+#: Bytes to words of ASCII letters, digits and all that is not ASCII: A-Z in lower case, others to a space.
+WORD_BYTES = bytes(
+    c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in bytes(range(256)).lower()
+)
+
 #: A group holding at least 1/HOT_SHARE of all rows is hot, so there are at most HOT_SHARE of them.
 HOT_SHARE = 1000
 
@@ -33,6 +38,11 @@ def look_up_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, tota
     return in_hot.unionByName(rest.join(groups.where(~is_hot), key))
 
 
+def ascii_words(text: str | None) -> list[bytes]:
+    """The words of a text in UTF-8, cut at ASCII characters other than letters and digits."""
+    return (text or "").encode().translate(WORD_BYTES).split()
+
+
 def utf8_buffer(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column back to back, and each row's start (one more than rows).
 

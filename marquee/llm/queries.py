@@ -1,7 +1,8 @@
 """The corpus operators over a folder's tables, with production settings.
 
-Each function takes the session and the folder holding ``documents``, ``pages``
-and ``labels`` as Parquet, and returns one row per document, page or piece.
+Each function takes the session and the folder holding ``documents``, ``pages``,
+``labels``, ``embeddings`` and ``benchmark`` as Parquet, and returns one row per document,
+page, piece, vector or search hit.
 Tokenizer files come from the folder that ``TOKENIZER_DIR`` names.
 """
 
@@ -15,12 +16,15 @@ from marquee.llm import (
     bpe,
     exact_dedup,
     html_extract,
+    importance_sample,
     language,
     near_dedup,
     packing,
     quality_neighbours,
     quality_rules,
+    ranked_search,
     suffix_dedup,
+    vector_dedup,
 )
 
 
@@ -77,3 +81,18 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document once passages of earlier ones are cut out."""
     return suffix_dedup.cut_passages(spark, table(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.search(spark, table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of embeddings whose cosine is 0.95 or more."""
+    return vector_dedup.find_near_vectors(spark, table(spark, folder, "embeddings"))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their words are like the benchmark's."""
+    return importance_sample.resample(spark, table(spark, folder, "documents"), table(spark, folder, "benchmark"))
