@@ -30,7 +30,8 @@ from pyspark.sql import DataFrame
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""",
+    # A quote opens a value only right after the equals sign.
+    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:"[^"]*"|'[^']*')?)*)(?:>|\Z)""",
     re.S,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
@@ -101,6 +102,8 @@ class Element:
     drawing: bool = False
     #: Where a block that starts in here belongs, if not in here.
     outside: Element | None = None
+    #: The tags that are open here, a bit each.
+    open_tags: int = 0
 
 
 @dataclass(slots=True)
@@ -121,6 +124,7 @@ class Page:
     blocks: list[Block] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
     link_chars: int = 0
+    tag_bits: dict[str, int] = field(default_factory=dict)
 
     def flush(self) -> None:
         text = " ".join(html.unescape("".join(self.parts)).split())
@@ -165,13 +169,17 @@ class Page:
                 tag == "form"
                 or inside
                 or names & BOILERPLATE_NAMES
-                and not names & {"article", "story", "main"}
+                and not names & {"is article", "is story", "is main"}
             ):
                 beside = bool(names & BESIDE_NAMES)
                 new.rest = BESIDE_REST if beside else WRAPPER_REST
                 new.beside |= beside
             new.content |= bool(names & CONTENT_NAMES)
         self.elements.append(new)
+        self.enter(new)
+
+    def enter(self, new: Element) -> None:
+        new.open_tags = self.top.open_tags | self.tag_bits.setdefault(new.tag, 1 << len(self.tag_bits))
         self.top = new
 
     def open_unread(self, tag: str) -> None:
@@ -185,10 +193,12 @@ class Page:
         if tag not in BLOCKS_IN_DRAWINGS:
             new.drawing = up.drawing or tag in DRAWINGS
             new.outside = up.outside or (up if tag in WITHOUT_BLOCKS else None)
-        self.top = new
+        self.enter(new)
 
     def close(self, tag: str, barriers: frozenset[str] = frozenset()) -> None:
         """End the nearest open ``tag`` and all inside it, unless a barrier stands between."""
+        if not self.top.open_tags & self.tag_bits.get(tag, 0):
+            return
         found = self.top
         while found.tag != tag:
             if found.parent is None or found.tag in barriers:
@@ -200,13 +210,18 @@ class Page:
 
 
 def named(attributes: str) -> set[str]:
-    """The words in an element's class, id and role; ``not shown`` if it is hidden."""
+    """The words in an element's class, id and role; ``not shown`` if it is hidden.
+
+    The last word of a name says what the element is: ``main-footer`` gives ``is footer``.
+    """
     words: set[str] = set()
     for name, *values in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
         if name in ("class", "id", "role"):
-            value = LAYOUT_NAMES.sub(" ", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value).lower())
-            words.update(re.findall(r"[a-z]+", value))
+            value = LAYOUT_NAMES.sub(" ", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower())
+            for part in value.split():
+                found = re.findall(r"[a-z]+", part)
+                words.update(found, [f"is {w}" for w in found[-1:]])
         elif name == "hidden" or name == "style" and re.search(r"display\s*:\s*none", value):
             words.add("not shown")
     return words

@@ -27,7 +27,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.common import ascii_words, stored
@@ -35,9 +35,11 @@ from marquee.plans.keys import dense_index
 
 BUCKETS = 10_000
 #: Pivots of one pass, about.
-PIVOTS = 16
+PIVOTS = 48
 #: What orders the documents: the highest score first, each row once.
-KEY = ["loss", "doc_id", "row"]
+KEY = ["loss", "id_order", "row"]
+#: Where a null ``doc_id`` comes in ties.
+FIRST_ID = -(1 << 63) + 1
 
 
 def feature_buckets(words: list[bytes]) -> np.ndarray:
@@ -87,7 +89,6 @@ def noise(seed: int, doc_id: str | None) -> int:
 
 def score(docs: DataFrame, gains: np.ndarray, seed: int) -> DataFrame:
     """``doc_id, n_words, n_features, weight, score`` of every document."""
-    id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,16 +105,19 @@ def score(docs: DataFrame, gains: np.ndarray, seed: int) -> DataFrame:
                 ["doc_id", "n_words", "n_features", "weight", "score"],
             )
 
-    schema = f"doc_id {id_type}, n_words long, n_features long, weight long, score long"
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    schema = "doc_id long, n_words long, n_features long, weight long, score long"
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
-def key_of(rows: DataFrame, found: Row | None = None) -> Column:
-    """The composite key of each row, or of one row that was found."""
-    if found is None:
-        return F.struct(*KEY)
-    types = {f.name: f.dataType for f in rows.schema}
-    return F.struct(*[F.lit(found[c]).cast(types[c]).alias(c) for c in KEY])
+def compare(sign: str, found: Row) -> str:
+    """SQL that compares each row's composite key with that of one row that was found."""
+    if sign == "=":
+        return " AND ".join(f"{c} = {found[c]}L" for c in KEY)
+    first, second, third = KEY
+    return (
+        f"({first} {sign} {found[first]}L OR {first} = {found[first]}L AND "
+        f"({second} {sign} {found[second]}L OR {second} = {found[second]}L AND {third} {sign} {found[third]}L))"
+    )
 
 
 def select_key(rows: DataFrame, k: int) -> Row | None:
@@ -125,18 +129,15 @@ def select_key(rows: DataFrame, k: int) -> Row | None:
     while True:
         inside = rows
         if low is not None:
-            inside = inside.where(key_of(rows) > key_of(rows, low))
+            inside = inside.where(compare(">", low))
         if high is not None:
-            inside = inside.where(key_of(rows) < key_of(rows, high))
+            inside = inside.where(compare("<", high))
         turn += 1
-        drawn = F.pmod(F.xxhash64("row", F.lit(turn)), F.lit(left)) < PIVOTS
-        pivots = inside.where(drawn).select(*KEY).collect()
+        pivots = inside.where(f"pmod(xxhash64(row, {turn}), {left}) < {PIVOTS}").select(*KEY).collect()
         if not pivots:
             continue
-        counts = inside.agg(
-            *[F.count_if(key_of(rows) < key_of(rows, p)) for p in pivots],
-            *[F.count_if(key_of(rows) == key_of(rows, p)) for p in pivots],
-        ).first()
+        tests = [compare(sign, p) for sign in "<=" for p in pivots]
+        counts = inside.selectExpr(*[f"count_if({test})" for test in tests]).first()
         smaller = [below + n for n in counts[: len(pivots)]]
         upto = [n + e for n, e in zip(smaller, counts[len(pivots) :], strict=True)]
         end = below + left
@@ -164,6 +165,7 @@ def resample(
     """
     gains = bucket_gains(bucket_counts(docs), bucket_counts(target))
     scored = score(docs, gains, seed).withColumn("loss", -F.col("score"))
+    scored = scored.withColumn("id_order", F.coalesce("doc_id", F.lit(FIRST_ID)))
     # Stored, so that each row keeps its number.
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
     eligible = scored.where(F.col("n_words") >= least_words)
@@ -171,8 +173,8 @@ def resample(
     result = ["doc_id", "n_features", "weight", "score"]
     if last is None:
         return scored.select(*result, F.lit(None).cast("long").alias("rank"))
-    is_drawn = (F.col("n_words") >= least_words) & (key_of(scored) <= key_of(scored, last))
+    is_drawn = F.expr(f"n_words >= {least_words} AND NOT {compare('>', last)}")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranked = dense_index(scored.where(is_drawn).select(*KEY, *result[1:]), KEY, "rank", partitions)
+    ranked = dense_index(scored.where(is_drawn).select(*KEY, *result), KEY, "rank", partitions)
     rest = scored.where(~is_drawn).withColumn("rank", F.lit(None).cast("long"))
     return ranked.select(*result, "rank").unionByName(rest.select(*result, "rank"))

@@ -4,23 +4,28 @@ Templates are whole short licences, the openings of long ones, standard file hea
 one-line notices. Each has a word that it cannot lack. Wherever a file has that word, as
 many words as the template has are cut out around it, so that both line up whatever the
 line breaks, comment signs and paragraphs. Their words are weighted by inverse document
-frequency over all such windows and compared by sparse cosine. A file without a
+frequency over the templates, so that a file gets the same answer in any corpus, and
+compared by sparse cosine. A file without a
 licence of its own takes that of the licence file in its nearest ancestor
 directory, found by joining each directory's path with its ancestors'.
 
 A null or empty text has no licence of its own; a null path inherits none. Ties go to the
 licence that comes first by name, and to the licence file whose path comes first. A long
-licence is not recognised by a later part alone. Repeated rows get equal results, an empty
+licence is not recognised by a later part alone. Long texts are read whole. Repeated rows get equal results, an empty
 table an empty one. Extra columns are ignored.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.common import stored
+
 WARRANTY = """
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
 IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
@@ -69,12 +74,18 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "nc", "by 4", "sa nd", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-NC-4.0", "noncommercial", "attribution 4", "sharealike noderivatives",
      "Licensed under the Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("CC-BY-4.0", "cc", "by 4", "nc sa nd", "Licensed under CC BY 4.0"),
+    ("CC-BY-SA-4.0", "sa", "by 4", "nc", "Licensed under CC BY-SA 4.0"),
+    ("CC-BY-SA-4.0", "sharealike", "attribution 4", "noncommercial",
+     "Licensed under the Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("ISC", "permission", "fee", "", ISC),
     ("ISC", "isc", "", "", "Released under the ISC License"),
     ("MIT", "permission", "sublicense", "", MIT),
     ("MIT", "mit", "", "", "Released under the MIT License"),
+    ("MIT", "mit", "", "", "Licensed under the terms of the MIT license"),
     ("MPL-2.0", "mozilla", "2", "",
      "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("Unlicense", "unencumbered", "", "", "This is free and unencumbered software released into the public domain"),
     ("MPL-2.0", "mozilla", "2", "", "Mozilla Public License Version 2.0 1. Definitions 1.1. Contributor"),
 ]
 for _licence, _kind, _version, _date in (
@@ -96,6 +107,14 @@ for _licence, _kind, _version, _date in (
             f"{_name} as published by the Free Software Foundation, either version {_version} of the License",
         )
     ]
+#: Licences that an SPDX line names, and what else their names may not hold.
+for _licence, _lacks in {
+    "AGPL-3.0": "", "Apache-2.0": "", "BSD-2-Clause": "", "BSD-3-Clause": "", "CC-BY-4.0": "nc sa nd",
+    "CC-BY-NC-4.0": "sa nd", "CC-BY-SA-4.0": "nc", "GPL-2.0": "", "GPL-3.0": "", "ISC": "", "LGPL-2.1": "",
+    "LGPL-3.0": "", "MIT": "", "MPL-2.0": "", "Unlicense": "",
+}.items():
+    _needs = f"spdx {_licence}".lower().replace("-", " ").replace(".", " ")
+    TEMPLATES.append((_licence, "identifier", _needs, _lacks, f"SPDX-License-Identifier: {_licence}"))
 LEAST_COSINE = 0.6
 #: File names that hold the licence of their whole directory.
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)[^/]*$"
@@ -105,6 +124,13 @@ def word_list(text):
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
+def word_weights() -> tuple[dict[str, float], float]:
+    """Inverse document frequency of the templates' words, and that of any other word."""
+    held = Counter(word for *_, terms in template_rows() for word in terms)
+    rarity = {word: math.log((1 + len(TEMPLATES)) / n) + 1 for word, n in held.items()}
+    return rarity, math.log(1 + len(TEMPLATES)) + 1
+
+
 def template_rows() -> list[tuple]:
     """``template, licence, anchor, before, size, needs, lacks, terms`` of each template."""
     rows = []
@@ -146,21 +172,20 @@ def own_licences(spark: SparkSession, files: DataFrame) -> DataFrame:
         "template int, licence string, anchor string, before int, size int, "
         "needs array<string>, lacks array<string>, own array<string>",
     ).select("template", "licence", "needs", "lacks", "own")
-    lines = windows(files).groupBy("path", "template", "line").agg(F.count(F.lit(1)).alias("times"))
-    distinct = lines.groupBy("template", "line").agg(F.count(F.lit(1)).alias("files"))
-    terms = distinct.select(
-        "template", "line", "files", F.explode(F.array_distinct(F.split("line", " "))).alias("word")
-    )
-    total = distinct.agg(F.sum("files").alias("total"))
-    rarity = terms.groupBy("word").agg(F.sum("files").alias("n")).crossJoin(F.broadcast(total))
-    rarity = rarity.select("word", (F.log((1 + F.col("total")) / F.col("n")) + 1).alias("w"))
-    known = templates.select("template", F.explode("own").alias("word")).join(rarity, "word", "left")
-    norms = known.groupBy("template").agg(F.sqrt(F.sum(F.coalesce("w", F.lit(1.0)) ** 2)).alias("tn"))
+    rarity, unknown = word_weights()
+    # A few hundred words.
+    weights = F.broadcast(spark.createDataFrame(list(rarity.items()), "word string, w double"))
+    # Stored, so that the texts are read once.
+    lines = stored(windows(files).groupBy("path", "template", "line").agg(F.count(F.lit(1)).alias("times")), "notices")
+    distinct = lines.select("template", "line").distinct()
+    terms = distinct.select("template", "line", F.explode(F.array_distinct(F.split("line", " "))).alias("word"))
+    weighted = terms.join(weights, "word", "left").withColumn("w", F.coalesce("w", F.lit(unknown)))
+    norms = [(t, math.sqrt(sum(rarity[w] ** 2 for w in own))) for t, *_, own in template_rows()]
+    norms = spark.createDataFrame(norms, "template int, tn double")
     shared = F.when(F.array_contains("own", F.col("word")), F.col("w") ** 2).otherwise(0.0)
     held = F.split("line", " ")
     best = (
-        terms.join(rarity, "word")
-        .join(F.broadcast(templates.select("template", "own")), "template")
+        weighted.join(F.broadcast(templates.select("template", "own")), "template")
         .groupBy("template", "line")
         .agg(F.sum(shared).alias("dot"), F.sqrt(F.sum(F.col("w") ** 2)).alias("ln"))
         .join(F.broadcast(norms), "template")

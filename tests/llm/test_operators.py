@@ -4,11 +4,13 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.llm import (
     bpe,
@@ -232,13 +234,19 @@ def test_packing_is_as_tight_as_exhaustive_search():
         return best
 
     rng = random.Random(4)
-    extra = 0
-    for _ in range(40):
-        items = sorted((rng.randint(1, 10) for _ in range(7)), reverse=True)
-        bins = packing.plan_bins({n: items.count(n) for n in items}, 10)
+    for _ in range(300):
+        items = sorted((rng.randint(1, 10) for _ in range(rng.randint(1, 8))), reverse=True)
+        counts = {n: items.count(n) for n in items}
+        bins = packing.plan_bins(counts, 10)
         assert sorted(n for many, held in bins for n in held * many) == sorted(items)
-        extra += sum(many for many, _ in bins) - fewest(items, [])
-    assert extra <= 1
+        fixed = packing.reduce_dominated(counts, 10)
+        rest = [n for n in sorted(counts, reverse=True) for _ in range(counts[n])]
+        assert sum(many for many, _ in fixed) + fewest(rest, []) == fewest(items, [])
+
+
+def test_packing_leaves_room_for_three():
+    lengths = {27: 1, 16: 1, 15: 1, 12: 1, 8: 3}
+    assert not packing.reduce_dominated(lengths, 50)
 
 
 def test_rule_counts_match_plain_python(docs, texts, no_docs):
@@ -334,6 +342,28 @@ def test_articles_in_named_wrappers_stay(wrapper, inner):
     assert html_extract.main_text(page) == "\n".join(["The heading", *lines])
 
 
+LINES = [f"Line {i} of the text goes on for a while, and it's as long as lines are." for i in range(6)]
+
+
+@pytest.mark.parametrize("start", ['<div class="x"">', "<img alt=it's src=a.png>", "<p title = 'a > b'>", "<a b==c d>"])
+def test_quotes_in_tags_hide_no_text(start):
+    page = f"<body><article>{start}" + "".join(f"<p>{x}</p>" for x in LINES) + "</article>"
+    assert html_extract.main_text(page) == "\n".join(LINES)
+
+
+@pytest.mark.parametrize("name", ["main-footer", "main-sidebar", "main-ad", "article-comments", "mainFooter"])
+def test_parts_named_after_the_article_are_left_out(name):
+    other = f"<div class='{name}'><p>Something else that one may read on this page.</p></div>"
+    page = "<body><div class='main'>" + "".join(f"<p>{x}</p>" for x in LINES) + f"</div>{other}"
+    assert html_extract.main_text(page) == "\n".join(LINES)
+
+
+def test_stray_end_tags_cost_little():
+    started = time.process_time()
+    assert html_extract.main_text("<div>" * 20000 + "</b></x>" * 20000 + "The end.") is not None
+    assert time.process_time() - started < 5
+
+
 def test_cut_is_the_cheapest_of_all():
     rng = random.Random(6)
     for _ in range(50):
@@ -358,6 +388,10 @@ def test_language_on_held_out_documents(spark, data_dir, no_docs):
     assert (held.lang_pred == held.lang).mean() > 0.97
     assert found.score.between(0, 1).all()
     assert language.drop_unknown(spark, no_docs).columns == no_docs.columns
+    stay = language.drop_unknown(spark, docs.withColumn("score", F.lit("clash")))
+    assert stay.columns == [*docs.columns, "score"]
+    long = F.length("text") > 200
+    assert stay.where(long).count() >= 0.998 * docs.where(long).count()
 
 
 def test_texts_without_labels_stay(spark):
@@ -434,6 +468,26 @@ def test_whole_licences_and_broken_headers_are_found(spark):
     }
 
 
+def test_common_notices_are_found_in_any_corpus(spark):
+    notices = {
+        "// SPDX-License-Identifier: MIT": "MIT",
+        "# SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "/* SPDX-License-Identifier: GPL-2.0-only */": "GPL-2.0",
+        "SPDX-License-Identifier: CC-BY-SA-4.0": "CC-BY-SA-4.0",
+        "licensed under the terms of the MIT license": "MIT",
+        "Licensed under CC BY 4.0": "CC-BY-4.0",
+        "CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "The identifier of the boat was 4, by and by.": None,
+    }
+    rows = [(str(i), text) for i, text in enumerate(notices)]
+    for given in (rows, rows + [(f"more/{i}", f"Released under the MIT License {i}") for i in range(50)]):
+        found = licenses.scan(spark, spark.createDataFrame(given, "path string, text string"))
+        by_path = {r["path"]: r["licence"] for r in found.collect()}
+        assert [by_path[path] for path, _ in rows] == list(notices.values())
+
+
 def test_pipeline_on_odd_rows(spark, docs, tmp_path):
     import corpus_pipeline
 
