@@ -31,7 +31,7 @@ WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 #: One run of letters, perhaps after a space and before punctuation: two pieces at most.
 PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@]*)")
-MOST_WORDS = 800_000
+MOST_WORDS = 400_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -95,13 +95,18 @@ class WordTable(dict):
             return text.split()
         return WORD.findall(text)
 
+    def forget(self) -> None:
+        """Give back the memory of all words; the tokenizer stays."""
+        self.clear()
+        self.older = {}
+
     def encode(self, text: str | None) -> bytes:
         return b"".join(map(self.__getitem__, self.words(text or "")))
 
 
 @functools.lru_cache(maxsize=1)
 def word_table(tokenizer_file: str) -> WordTable:
-    """One table per Python worker, kept from task to task."""
+    """One table per Python worker; each task empties it at its end, for the worker lives on."""
     return WordTable(tokenizer_file)
 
 
@@ -156,6 +161,7 @@ def round_trip(docs: DataFrame, tokenizer_file: str, keep_ids: bool = False) ->
                 columns += [pa.array(all_ids, pa.list_(pa.int32())), pa.array(texts, pa.string())]
                 names += ["ids", "decoded"]
             yield pa.RecordBatch.from_arrays(columns, names)
+        table.forget()
 
     return docs.select("doc_id", "text").mapInArrow(
         run, schema + (", ids array<int>, decoded string" if keep_ids else "")

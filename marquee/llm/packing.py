@@ -146,6 +146,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
                 ],
                 ["doc_id", "piece", "start", "length", "ids_crc32", "rank", "task"],
             )
+        table.forget()
 
     return docs.select("doc_id", "text").mapInArrow(
         run,
