@@ -37,8 +37,9 @@ def reduce_dominated(counts: dict[int, int], capacity: int) -> list[Bins]:
     """Fix bins that dominate every other way to pack their largest item; lowers ``counts``.
 
     The largest item is paired with the largest one that fits beside it if no two
-    others fit beside it, if the pair fills the bin, or if that one is at least as
-    long as any two that fit together. An item that nothing fits beside is a bin.
+    others fit beside it, if the pair fills the bin, or if no three others fit and that one
+    is at least as long as any two that do: whatever else stood beside the largest item
+    can then take its partner's place elsewhere. An item that nothing fits beside is a bin.
     """
     fixed: list[Bins] = []
     for large in sorted(counts, reverse=True):
@@ -52,7 +53,8 @@ def reduce_dominated(counts: dict[int, int], capacity: int) -> list[Bins]:
                 fixed.append((counts.pop(large), (large,)))
                 break
             partner = fit[-1]
-            if partner < room and partner < best_pair(fit, counts, large, room):
+            pair = best_pair(fit, counts, large, room)
+            if partner < room and pair and (partner < pair or least_three(fit, counts, large) <= room):
                 break
             many = counts[large] // 2 if partner == large else min(counts[large], counts[partner])
             fixed.append((many, (large, partner)))
@@ -77,6 +79,14 @@ def best_pair(fit: list[int], counts: dict[int, int], large: int, room: int) ->
     return best
 
 
+def least_three(fit: list[int], counts: dict[int, int], large: int) -> float:
+    """The sum of the three smallest further items; infinite if there are fewer."""
+    least: list[int] = []
+    for n in fit[:3]:
+        least += [n] * min(3, counts[n] - (n == large))
+    return sum(least[:3]) if len(least) >= 3 else float("inf")
+
+
 def best_fit(counts: dict[int, int], capacity: int) -> list[Bins]:
     """Best fit in falling order of length, for all bins of equal content at once."""
     open_bins: dict[int, list[Bins]] = defaultdict(list)
