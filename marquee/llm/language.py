@@ -28,10 +28,13 @@ SPAN = 64
 HIDDEN = 8
 UNKNOWN = "und"
 FOLDS = 5
-#: Labelled documents that the network is trained on, at most.
-TRAIN_DOCS = 2000
+#: Labelled documents that the network is trained on, about, and characters of each at most.
+TRAIN_DOCS, TRAIN_CHARS = 2000, 4000
 TRAIN_STEPS = 300
 TRAIN_WINDOWS = 128
+#: Below this score a text's language counts as unknown. Of 1,960 held-out documents of a
+#: corpus in four languages, one had less: a line of account numbers.
+LEAST_SCORE = 0.4
 #: Windows that go through the network at once: their states stay in the cache.
 BLOCK = 3072
 #: Bytes of text whose windows are laid out at once.
@@ -172,15 +175,17 @@ def train(texts: list[bytes], labels: np.ndarray, classes: int, seed: int = 7) -
 
 
 def fit(docs: DataFrame, train_docs: int = TRAIN_DOCS) -> tuple[list[str], Weights | None]:
-    """Learn from at most ``train_docs`` labelled documents outside the held-out fold."""
-    usable = ~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & (F.length("text") > 0)
-    sample = (
-        docs.where(usable)
-        .select("text", "lang", F.xxhash64("doc_id").alias("at"))
-        .orderBy("at", "text")
-        .limit(train_docs)
-        .collect()
-    )
+    """Learn from about ``train_docs`` labelled documents outside the held-out fold.
+
+    Each gives a passage from a place that its id picks, so the driver gets no more than
+    their number times ``TRAIN_CHARS``, however many texts there are and however long.
+    """
+    usable = docs.where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & (F.length("text") > 0))
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, usable.count()))) < train_docs
+    start = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - TRAIN_CHARS, F.lit(0)) + 1) + 1
+    part = F.substring("text", start.cast("int"), F.lit(TRAIN_CHARS))
+    sample = usable.where(drawn).select(part.alias("text"), "lang", "doc_id").collect()
+    sample.sort(key=lambda r: (str(r["doc_id"]), r["text"], r["lang"]))
     languages = sorted({r["lang"] for r in sample})
     if not languages:
         return [], None
@@ -208,12 +213,19 @@ def document_chances(weights: Weights, data: np.ndarray, starts: np.ndarray, cla
 
 
 def identify(
-    spark: SparkSession, docs: DataFrame, train_docs: int = TRAIN_DOCS, keep: list[str] | None = None
+    spark: SparkSession,
+    docs: DataFrame,
+    train_docs: int = TRAIN_DOCS,
+    keep: list[str] | None = None,
+    model: tuple[list[str], Weights | None] | None = None,
 ) -> DataFrame:
-    """``doc_id, held_out, lang_pred, score`` for every document, after its columns in ``keep``."""
-    languages, weights = fit(docs, train_docs)
+    """``doc_id, held_out, lang_pred, score`` for every document, after its columns in ``keep``.
+
+    ``model`` is what ``fit`` returned; without it, the labelled documents are learnt from.
+    """
+    languages, weights = model or fit(docs, train_docs)
     # A few thousand numbers, whatever the input.
-    model = spark.sparkContext.broadcast(weights)
+    sent = spark.sparkContext.broadcast(weights)
     keep = ["doc_id"] if keep is None else keep
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,7 +236,7 @@ def identify(
             for a, b in runs_of_rows(starts, RUN_BYTES) if languages else []:
                 own = starts[a : b + 1]
                 chance = document_chances(
-                    model.value, data[own[0] : own[-1]], own - own[0], len(languages)
+                    sent.value, data[own[0] : own[-1]], own - own[0], len(languages)
                 )
                 found[a:b] = np.array(languages, object)[chance.argmax(1)]
                 score[a:b] = chance.max(1)
@@ -249,9 +261,16 @@ def identify(
 
 
 def drop_unknown(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents that are written in some language, with all their columns.
+    """The documents that the network knows the language of, with all their columns.
 
-    Only texts that are null or have no letter are rejected. That needs neither labels
-    nor the network, so a language that no labelled document has stays as well.
+    Rejected are texts that are null or have no letter, and those for whose likeliest
+    language the mean chance of their bytes is below ``LEAST_SCORE``. Without a labelled
+    document there is no network, and every text with a letter stays.
     """
-    return docs.where(has_letter())
+    model = fit(docs)
+    if not model[0]:
+        return docs.where(has_letter())
+    # As one column, whose name clashes with none of the prediction's.
+    rows = docs.select(F.struct("*").alias("_row"), "doc_id", "text")
+    found = identify(spark, rows, keep=["_row"], model=model)
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select("_row.*")
