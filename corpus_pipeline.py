@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage works on all that the one before it kept, written as Parquet and read
-again, so a lost executor costs at most one stage's tasks.
+again, so a lost executor costs at most one stage's tasks. Null and empty texts go in the
+first stage; extra columns are kept up to the last, and an empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from marquee.llm.queries import table, tokenizer_file
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents written in some language: those whose text has a letter."""
+    """Documents whose language the network knows; without any labels, those with a letter."""
     return language.drop_unknown(spark, docs)
 
 
