@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from marquee.functions.ranking import query_info, scored_pairs, default_rank
 from marquee.functions.text import analyse_literal, query_lexemes
 from marquee.operators import catalog as cat
-from marquee.operators import feeds, layout, maintenance, profiles, quality, recommend, reports
+from marquee.operators import (
+    behaviour, evaluation, explain, feeds, layout, maintenance, profiles, quality, recommend, reports,
+)
 from marquee.plans.storage import materialize, new_table_dir, publish, write_table
 from marquee.sources.tables import Tables, refuse_partial_files
 from marquee.streaming.rentals import merge_checked_rentals, merge_rentals
@@ -160,16 +162,16 @@ def preview_profile(spark: SparkSession, root: str, customer_id: int = 1) -> Dat
     )
 
 
-def refresh_all(spark: SparkSession, root: str, profile_path: str | None = None,
-                view_path: str | None = None, lo: int = 1, hi: int = 10) -> DataFrame:
-    """Rebuild every profile, then recompute the stored next-film view."""
+def refresh_all(spark: SparkSession, root: str, lo: int = 1, hi: int = 10) -> DataFrame:
+    """Rebuild every profile, then recompute the stored next-film view.
+
+    Both are published, so a failed check leaves the old ones in place, and new ids
+    continue above those of the profile table published before.
+    """
     t = Tables(spark, root)
-    profile_path = profile_path or new_table_dir(spark, "customer_film_profile")
-    view_path = view_path or new_table_dir(spark, "next_recommended_film")
-    rebuilt = maintenance.rebuild_profiles(_history(t), profile_path)
-    catalog = cat.build_catalog(t.film)
-    view = maintenance.next_film(rebuilt, catalog, lo, hi, _partitions(spark))
-    maintenance.store_view(view, view_path)
+    rebuilt = maintenance.publish_profiles(_history(t), "customer_film_profile")
+    view = maintenance.next_film(rebuilt, cat.build_catalog(t.film), lo, hi, _partitions(spark))
+    publish(view, "next_recommended_film")
     return rebuilt
 
 
@@ -369,6 +371,75 @@ def recommend_all_customers_approx(spark: SparkSession, root: str, k: int = 5) -
     return write_table(out, new_table_dir(spark, "recommendation_approx"))
 
 
+def recommend_all_customers_budgeted(
+    spark: SparkSession, root: str, k: int = 5, target: float = 0.95
+) -> DataFrame:
+    """Recommendations of which a mean share ``target`` must be among each customer's best."""
+    t = Tables(spark, root)
+    catalog = cat.build_catalog(t.film)
+    history = materialize(_history(t).select("customer_id", "film_id", "description"))
+    qterms = recommend.profile_query_terms(history, catalog)
+    qinfo = recommend.profile_query_info(history, qterms)
+    seen = history.select(F.col("customer_id").alias("query_id"), "film_id").distinct()
+    ranked = recommend.top_k_budgeted(catalog, qterms, qinfo, seen, k, _partitions(spark), target)
+    out = ranked.select(
+        F.col("query_id").alias("customer_id"), "rank", "film_id",
+        F.col("score").alias("similarity_score"),
+    )
+    return write_table(out, new_table_dir(spark, "recommendation"))
+
+
+def explain_recommendations(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The matching lexemes of every recommendation and the rented film that holds most of them."""
+    t = Tables(spark, root)
+    catalog = cat.build_catalog(t.film)
+    history = materialize(_history(t).select("customer_id", "film_id", "description"))
+    qterms = materialize(recommend.profile_query_terms(history, catalog))
+    qinfo = recommend.profile_query_info(history, qterms)
+    seen = history.select(F.col("customer_id").alias("query_id"), "film_id")
+    ranked = recommend.top_k_all(catalog, qterms, qinfo, seen, k, _partitions(spark))
+    recommended = materialize(ranked.select(F.col("query_id").alias("customer_id"), "rank", "film_id"))
+    return explain.explain(recommended, catalog, qterms, history)
+
+
+def evaluate_recommendations(
+    spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF, k: int = 5
+) -> DataFrame:
+    """How many films that customers rent from ``cutoff`` on were foretold by earlier rentals.
+
+    One row for recommendations by profile text, one for the most rented films.
+    """
+    t = Tables(spark, root)
+    landed = feeds.first_landings(t.rental)
+    history = materialize(_history(t).join(landed, "rental_id"))
+    is_new = F.col("first_landed") >= F.lit(cutoff)
+    old = history.where(~is_new)
+    later = materialize(evaluation.later_films(old, history.where(is_new)))
+    judged = materialize(later.select("customer_id").distinct())
+    own = materialize(old.join(judged, "customer_id", "left_semi"))
+    catalog = cat.build_catalog(t.film)
+    qterms = recommend.profile_query_terms(own, catalog)
+    qinfo = recommend.profile_query_info(own, qterms)
+    seen = own.select(F.col("customer_id").alias("query_id"), "film_id")
+    by_profile = recommend.top_k_all(catalog, qterms, qinfo, seen, k, _partitions(spark))
+    proposals = {
+        "profile": by_profile.withColumnRenamed("query_id", "customer_id"),
+        "popular": evaluation.most_rented(old, t.film, judged, k, _partitions(spark)),
+    }
+    return evaluation.judge({name: p.select("customer_id", "rank", "film_id") for name, p in proposals.items()}, later)
+
+
+def films_rented_together(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """For every film the k films with the most similar set of renters."""
+    return behaviour.rented_together(_history(Tables(spark, root)), k)
+
+
+def learn_customer_tastes(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """k unseen films per customer by tastes learnt from who rented what."""
+    proposed = behaviour.tastes(_history(Tables(spark, root)), k, _partitions(spark))
+    return write_table(proposed, new_table_dir(spark, "taste_recommendation"))
+
+
 def similar_films_all(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """similar_films for every film, written as one table."""
     t = Tables(spark, root)

@@ -30,6 +30,8 @@ from marquee.plans.storage import materialize
 # Films first examined per query, of those ordered by their score bound, and how
 # much longer each next prefix is. Prefixes grow until they hold every film.
 FIRST_PREFIX, PREFIX_GROWTH = 128, 4
+# Queries answered exactly to learn how many films the others must be scored against.
+SAMPLED_QUERIES = 400
 
 RANKED_SCHEMA = "query_id bigint, rank int, film_id bigint, score double, rank_key bigint"
 
@@ -161,6 +163,88 @@ def top_k_all(
     return settled.unionByName(rest)
 
 
+def films_by_bound(catalog: Catalog, partitions: int) -> DataFrame:
+    """(bound_rank, film_id, bound): films by the most evidence that any query could gather."""
+    bounds = film_upper_bounds(catalog.postings).withColumn("_neg", -F.col("bound"))
+    return materialize(
+        dense_index(bounds, ["_neg", "film_id"], "bound_rank", partitions).select(
+            "bound_rank", "film_id", "bound"
+        )
+    )
+
+
+def top_k_budgeted(
+    catalog: Catalog,
+    qterms: DataFrame,
+    qinfo: DataFrame,
+    excluded: DataFrame,
+    k: int,
+    partitions: int,
+    target: float,
+    sample_size: int = SAMPLED_QUERIES,
+) -> DataFrame:
+    """Like ``top_k_all``, but only a mean share ``target`` of the rows must be among the best.
+
+    Long queries find their best films among those with the highest bounds. About
+    ``sample_size`` queries are answered exactly; where their answers stand in the
+    order of bounds says how many films the others must be scored against for
+    the target, with three standard errors to spare. Queries that find fewer than k films
+    there, or have fewer than two lexemes, are answered exactly.
+    """
+    qinfo, qterms = materialize(qinfo), materialize(qterms)
+    multi = qinfo.where(~F.col("is_null") & (F.col("n_terms") >= 2)).select("query_id")
+    n_multi = multi.count()
+    if target >= 1 or n_multi <= sample_size:
+        return top_k_all(catalog, qterms, qinfo, excluded, k, partitions)
+    drawn = multi.where(F.pmod(F.xxhash64("query_id"), F.lit(n_multi)) < sample_size)
+    exact = materialize(_answer(catalog, qterms, qinfo, excluded, k, partitions, drawn))
+    ranked = films_by_bound(catalog, partitions)
+    budget = _films_needed(exact.join(ranked, "film_id", "left"), k, target)
+    prefix = ranked.where(F.col("bound_rank") <= budget).select("film_id")
+    postings = materialize(catalog.postings.join(prefix, "film_id", "left_semi"))
+    others = qterms.join(multi, "query_id", "left_semi").join(drawn, "query_id", "left_anti")
+    scored = scored_pairs(others, postings, postings.count() <= BROADCAST_POSTINGS_ROWS)
+    scored = scored.join(excluded, ["query_id", "film_id"], "left_anti")
+    order = Window.partitionBy("query_id").orderBy(F.desc("rank_key"), F.asc("film_id"))
+    best = materialize(
+        scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        .select("query_id", "rank", "film_id", "score", "rank_key")
+    )
+    whole = best.where(F.col("rank") == k).select("query_id")
+    rest = qinfo.select("query_id").join(whole, "query_id", "left_anti").join(
+        exact.select("query_id"), "query_id", "left_anti"
+    )
+    return (
+        best.join(whole, "query_id", "left_semi")
+        .unionByName(exact)
+        .unionByName(_answer(catalog, qterms, qinfo, excluded, k, partitions, rest))
+    )
+
+
+def _answer(catalog, qterms, qinfo, excluded, k, partitions, queries: DataFrame) -> DataFrame:
+    """Exact top k of some of the queries."""
+    own = materialize(queries)
+    return top_k_all(
+        catalog, *(t.join(own, "query_id", "left_semi") for t in (qterms, qinfo, excluded)), k, partitions
+    )
+
+
+def _films_needed(exact: DataFrame, k: int, target: float) -> int:
+    """The least bound_rank up to which a share ``target`` of the exact answers stands.
+
+    ``exact`` holds a bounded sample of queries. Films that no query can gather evidence
+    from have no bound_rank and are never found by scoring.
+    """
+    rows = exact.select("query_id", "bound_rank").toPandas()
+    place = rows["bound_rank"].fillna(float("inf"))
+    for budget in sorted(set(place[place != float("inf")])):
+        recall = (place <= budget).groupby(rows["query_id"]).mean()
+        spare = 3 * recall.std(ddof=0) / len(recall) ** 0.5
+        if recall.mean() - spare >= target:
+            return int(budget)
+    return 1 << 62
+
+
 def _settle_by_bounds(
     catalog: Catalog,
     qterms: DataFrame,
@@ -180,12 +264,7 @@ def _settle_by_bounds(
     film's postings, whatever its profile's length. Returns the settled
     queries' ranked rows, or None when nothing was settled.
     """
-    bounds = film_upper_bounds(catalog.postings).withColumn("_neg", -F.col("bound"))
-    ranked = materialize(
-        dense_index(bounds, ["_neg", "film_id"], "bound_rank", partitions).select(
-            "bound_rank", "film_id", "bound"
-        )
-    )
+    ranked = films_by_bound(catalog, partitions)
     n_ranked = ranked.count()
     open_queries = materialize(queries)
     order = Window.partitionBy("query_id").orderBy(F.desc("rank_key"), F.asc("film_id"))

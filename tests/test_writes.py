@@ -42,8 +42,9 @@ def test_both_customers_of_a_changed_rental_are_touched(spark):
         "last_update", F.expr("last_update + INTERVAL 1 DAY")
     )
     later = spark.createDataFrame(later.collect(), t.rental.schema)
+    checkpoint = tempfile.mkdtemp(prefix="checkpoint-")
     for _ in range(2):
-        touched = _touched_customers(later, 7, table, t.inventory, t.patron, t.film)
+        touched = _touched_customers(later, 7, table, t.inventory, t.patron, t.film, checkpoint)
         assert [r["customer_id"] for r in touched.collect()] == [1]
         merge_rentals(later, table)
 
