@@ -17,6 +17,7 @@ from marquee.functions.text import analyse_literal, query_lexemes
 from marquee.operators import catalog as cat
 from marquee.operators import (
     behaviour, evaluation, explain, feeds, layout, maintenance, profiles, quality, recommend, reports,
+    segments as grouping,
 )
 from marquee.plans.storage import materialize, new_table_dir, publish, write_table
 from marquee.sources.tables import Tables, refuse_partial_files
@@ -440,6 +441,11 @@ def learn_customer_tastes(spark: SparkSession, root: str, k: int = 5) -> DataFra
     return write_table(proposed, new_table_dir(spark, "taste_recommendation"))
 
 
+def segment_customers(spark: SparkSession, root: str, segments: int = 8) -> DataFrame:
+    """Customers in groups whose profiles speak of the same things."""
+    return grouping.segment_customers(profile_query_terms(spark, root), segments)
+
+
 def similar_films_all(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """similar_films for every film, written as one table."""
     t = Tables(spark, root)
