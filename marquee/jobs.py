@@ -171,7 +171,7 @@ def refresh_all(spark: SparkSession, root: str, lo: int = 1, hi: int = 10) -> Da
     """
     t = Tables(spark, root)
     rebuilt = maintenance.publish_profiles(_history(t), "customer_film_profile")
-    view = maintenance.next_film(rebuilt, cat.build_catalog(t.film), lo, hi, _partitions(spark))
+    view = maintenance.next_film(rebuilt, cat.stored_catalog(t.film), lo, hi, _partitions(spark))
     publish(view, "next_recommended_film")
     return rebuilt
 
@@ -180,9 +180,8 @@ def refresh_all(spark: SparkSession, root: str, lo: int = 1, hi: int = 10) -> Da
 
 
 def film_term_vectors(spark: SparkSession, root: str) -> DataFrame:
-    """Film vectors written next to the catalogue for the ranking jobs."""
-    vectors = cat.film_term_vectors(Tables(spark, root).film)
-    return write_table(vectors, new_table_dir(spark, "film_term_vectors"))
+    """Film vectors, stored as part of the analysed films that the ranking jobs read."""
+    return cat.stored_films(Tables(spark, root).film).select("film_id", "fulltext")
 
 
 def film_postings(spark: SparkSession, root: str) -> DataFrame:
@@ -200,7 +199,7 @@ def corpus_lexicon(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_query_terms(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    catalog = cat.build_catalog(t.film)
+    catalog = cat.stored_catalog(t.film)
     return recommend.profile_query_terms(_history(t), catalog).select(
         F.col("query_id").alias("customer_id"), "lexeme"
     )
@@ -213,7 +212,7 @@ def proximity_rank(spark: SparkSession, root: str, queries: DataFrame | None = N
     to 10. The result has one row per query and film.
     """
     t = Tables(spark, root)
-    catalog = cat.build_catalog(t.film)
+    catalog = cat.stored_catalog(t.film)
     if queries is None:
         queries = catalog.films.where(F.col("film_id").between(1, 10)).select(
             F.col("film_id").alias("query_id"), F.col("description").alias("text")
@@ -250,7 +249,7 @@ def _one_query_result(catalog, qterms, is_null, n_terms, candidates, k, score_na
 def similar_films(spark: SparkSession, root: str, film_id: int = 1, k: int = 5) -> DataFrame:
     """Films best matching one film's description, excluding that film."""
     t = Tables(spark, root)
-    catalog = cat.build_catalog(t.film)
+    catalog = cat.stored_catalog(t.film)
     seed = catalog.films.where(F.col("film_id") == F.lit(film_id)).select("description").collect()
     if not seed:
         return _empty_like(
@@ -269,7 +268,7 @@ def similar_films(spark: SparkSession, root: str, film_id: int = 1, k: int = 5)
 def recommend_films(spark: SparkSession, root: str, customer_id: int = 1, k: int = 5) -> DataFrame:
     """Flagship: unseen films best matching one customer's profile text."""
     t = Tables(spark, root)
-    catalog = cat.build_catalog(t.film)
+    catalog = cat.stored_catalog(t.film)
     mine = materialize(_history(t).where(F.col("customer_id") == F.lit(customer_id)))
     qterms = recommend.profile_query_terms(mine, catalog)
     info = recommend.profile_query_info(mine, qterms).collect()
@@ -289,7 +288,7 @@ def rank_rented_films(
 ) -> DataFrame:
     """A customer's own rentals scored against their profile (seen films kept)."""
     t = Tables(spark, root)
-    catalog = cat.build_catalog(t.film)
+    catalog = cat.stored_catalog(t.film)
     mine = materialize(_history(t).where(F.col("customer_id") == F.lit(customer_id)))
     qterms = recommend.profile_query_terms(mine, catalog)
     info = recommend.profile_query_info(mine, qterms).collect()
@@ -311,7 +310,7 @@ def search_films(
 ) -> DataFrame:
     """Best films for a free-text query; film vectors include titles."""
     t = Tables(spark, root)
-    catalog = cat.build_catalog(t.film)
+    catalog = cat.stored_catalog(t.film)
     qterms = analyse_literal(spark, text).select(F.lit(0).cast("bigint").alias("query_id"), "lexeme")
     qterms = materialize(qterms)
     n_terms = qterms.count()
@@ -324,7 +323,7 @@ def next_recommended_film(
 ) -> DataFrame:
     """Store the best film per profiled customer in [lo, hi] as the next-film view."""
     t = Tables(spark, root)
-    catalog = cat.build_catalog(t.film)
+    catalog = cat.stored_catalog(t.film)
     history = _history(t)
     if lo is not None:
         history = history.where(F.col("customer_id") >= lo)
@@ -348,7 +347,7 @@ def next_film_all_customers(spark: SparkSession, root: str) -> DataFrame:
 def recommend_all_customers(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """recommend_films for every profiled customer, written as one table."""
     t = Tables(spark, root)
-    catalog = cat.build_catalog(t.film)
+    catalog = cat.stored_catalog(t.film)
     history = materialize(
         _history(t).select("customer_id", "film_id", "description")
     )
@@ -366,7 +365,7 @@ def recommend_all_customers(spark: SparkSession, root: str, k: int = 5) -> DataF
 def recommend_all_customers_approx(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Approximate recommendations for every profiled customer (see reports.approx)."""
     t = Tables(spark, root)
-    catalog = cat.build_catalog(t.film)
+    catalog = cat.stored_catalog(t.film)
     history = materialize(_history(t).select("customer_id", "film_id", "description"))
     out = reports.approx_recommendations(catalog, history, k, _partitions(spark))
     return write_table(out, new_table_dir(spark, "recommendation_approx"))
@@ -377,7 +376,7 @@ def recommend_all_customers_budgeted(
 ) -> DataFrame:
     """Recommendations of which a mean share ``target`` must be among each customer's best."""
     t = Tables(spark, root)
-    catalog = cat.build_catalog(t.film)
+    catalog = cat.stored_catalog(t.film)
     history = materialize(_history(t).select("customer_id", "film_id", "description"))
     qterms = recommend.profile_query_terms(history, catalog)
     qinfo = recommend.profile_query_info(history, qterms)
@@ -393,7 +392,7 @@ def recommend_all_customers_budgeted(
 def explain_recommendations(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The matching lexemes of every recommendation and the rented film that holds most of them."""
     t = Tables(spark, root)
-    catalog = cat.build_catalog(t.film)
+    catalog = cat.stored_catalog(t.film)
     history = materialize(_history(t).select("customer_id", "film_id", "description"))
     qterms = materialize(recommend.profile_query_terms(history, catalog))
     qinfo = recommend.profile_query_info(history, qterms)
@@ -418,7 +417,7 @@ def evaluate_recommendations(
     later = materialize(evaluation.later_films(old, history.where(is_new)))
     judged = materialize(later.select("customer_id").distinct())
     own = materialize(old.join(judged, "customer_id", "left_semi"))
-    catalog = cat.build_catalog(t.film)
+    catalog = cat.stored_catalog(t.film)
     qterms = recommend.profile_query_terms(own, catalog)
     qinfo = recommend.profile_query_info(own, qterms)
     seen = own.select(F.col("customer_id").alias("query_id"), "film_id")
@@ -449,7 +448,7 @@ def segment_customers(spark: SparkSession, root: str, segments: int = 8) -> Data
 def similar_films_all(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """similar_films for every film, written as one table."""
     t = Tables(spark, root)
-    catalog = cat.build_catalog(t.film)
+    catalog = cat.stored_catalog(t.film)
     qterms = recommend.film_query_terms(catalog)
     qinfo = recommend.film_query_info(catalog)
     itself = catalog.info.select(F.col("film_id").alias("query_id"), "film_id")

@@ -15,17 +15,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.text import (
+    VECTOR_TYPE,
     corpus_lexicon,
     lexeme_postings,
     position_tokens,
     term_vectors,
 )
-from marquee.plans.storage import materialize
+from marquee.plans.storage import materialize, publish
 
 # Postings up to this many rows are broadcast to the scoring join (about 100 bytes
 # a row as a hash table, so ~200 MB at the limit); larger catalogues shuffle.
 BROADCAST_POSTINGS_ROWS = 2_000_000
 
+FILM_TEXT = ["film_id", "title", "description"]
+ANALYSED_FILM_SCHEMA = (
+    "film_id bigint, title string, description string, "
+    f"fulltext {VECTOR_TYPE}, description_lexemes array<string>"
+)
+
 
 @dataclass
 class Catalog:
@@ -84,3 +91,69 @@ def build_catalog(film: DataFrame, broadcast_limit: int = BROADCAST_POSTINGS_ROW
         info=info,
         broadcast_postings=n_postings <= broadcast_limit,
     )
+
+
+def analyse_films(film: DataFrame) -> DataFrame:
+    """Each film's text, term vector and distinct description lexemes, all that ranking needs."""
+    films = film.select(*FILM_TEXT)
+    lexemes = (
+        lexeme_postings(films, "film_id", "description")
+        .groupBy(F.col("doc_id").alias("film_id"))
+        .agg(F.collect_set("lexeme").alias("description_lexemes"))
+    )
+    return films.join(film_term_vectors(films), "film_id").join(lexemes, "film_id", "left").select(
+        *FILM_TEXT, "fulltext",
+        F.coalesce("description_lexemes", F.expr("cast(array() as array<string>)")).alias("description_lexemes"),
+    )
+
+
+def without_texts_of(films: DataFrame, others: DataFrame) -> DataFrame:
+    """Films that ``others`` doesn't hold with the same title and description."""
+    return films.join(others.select(*FILM_TEXT), _same_text(films, others), "left_anti")
+
+
+def _same_text(films: DataFrame, others: DataFrame):
+    return (films["film_id"] == others["film_id"]) & films["title"].eqNullSafe(others["title"]) & films[
+        "description"
+    ].eqNullSafe(others["description"])
+
+
+def catalog_of(analysed: DataFrame, broadcast_limit: int = BROADCAST_POSTINGS_ROWS) -> Catalog:
+    """The catalogue of films analysed before: their vectors are only unfolded."""
+    terms = analysed.select("film_id", F.explode("fulltext").alias("term"))
+    n_postings = analysed.agg(
+        F.sum(F.aggregate("fulltext", F.lit(0), lambda n, term: n + F.size(term["positions"])))
+    ).first()[0]
+    return Catalog(
+        films=analysed.select(*FILM_TEXT),
+        postings=terms.select(
+            F.col("term.lexeme").alias("lexeme"), "film_id", F.explode("term.positions").alias("position")
+        ),
+        description_terms=analysed.select("film_id", F.explode("description_lexemes").alias("lexeme")),
+        info=analysed.select("film_id", (F.size("fulltext") > 0).alias("has_terms")),
+        broadcast_postings=(n_postings or 0) <= broadcast_limit,
+    )
+
+
+def stored_films(film: DataFrame, name: str = "analysed_film") -> DataFrame:
+    """The analysed films of ``film``, kept from job to job under the catalog's view ``name``.
+
+    Only films whose title or description the view doesn't hold are analysed. The view
+    then moves to a table of exactly these films; if nothing changed, nothing is written.
+    """
+    spark = film.sparkSession
+    films = film.select(*FILM_TEXT)
+    if not spark.catalog.tableExists(name):
+        return publish(analyse_films(films), name)
+    stored = spark.table(name)
+    new = materialize(without_texts_of(films, stored))
+    gone = without_texts_of(stored, films)
+    if new.isEmpty() and gone.isEmpty():
+        return stored
+    kept = stored.join(films, _same_text(stored, films), "left_semi")
+    return publish(kept.unionByName(analyse_films(new)), name)
+
+
+def stored_catalog(film: DataFrame) -> Catalog:
+    """The catalogue of ``film`` from stored vectors, analysing only what changed since."""
+    return catalog_of(stored_films(film))
