@@ -1,9 +1,12 @@
 import math
+import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from marquee import jobs
+from marquee.functions import best_films
 from marquee.functions.ranking import EVIDENCE, MAX_DISTANCE, pair_evidence
 from marquee.operators.catalog import build_catalog, film_document
 
@@ -144,3 +147,28 @@ def test_bound_pruning_matches_full_join(spark, data_dir, first_prefix):
     pruned = recommend.top_k_all(catalog, qterms, qinfo, seen, 5, 8, first_prefix).select(cols)
     full = recommend.top_k_all(catalog, qterms, qinfo, seen, 5, 8, 0).select(cols)
     assert sorted(map(tuple, pruned.collect())) == sorted(map(tuple, full.collect()))
+
+
+@pytest.mark.parametrize("array_size", [700, 4_000_000])
+def test_best_films_of_a_cell_equal_plain_python(monkeypatch, array_size):
+    """Short and long made-up films, also when arrays hold only a part of the queries or lexemes."""
+    monkeypatch.setattr(best_films, "ARRAY_SIZE", array_size)
+    draw = random.Random(5)
+    words = [f"w{i}" for i in range(90)]
+    texts = {film: " ".join(draw.choices(words, k=draw.choice([3, 12, 12, 400, 1100]))) for film in range(30)}
+    queries = {query: sorted(draw.sample(words, draw.choice([2, 9, 60]))) for query in range(25)}
+    barred = {query: draw.sample(range(35), 6) for query in queries}
+    vectors = {film: brute.vector(text) for film, text in texts.items()}
+    hits = {film: sorted((p, lex) for lex, at in v.items() for p in at) for film, v in vectors.items()}
+    asked = pa.table({"query_id": list(queries), "lexemes": list(queries.values()), "excluded": list(barred.values())})
+    films = pa.table({
+        "film_id": list(hits),
+        "lexemes": [[lex for _, lex in h] for h in hits.values()],
+        "positions": [[p for p, _ in h] for h in hits.values()],
+    })
+    got = {}
+    for row in best_films._best_in_cell(asked, films, 4).to_pylist():
+        got.setdefault(row["query_id"], []).append((-row["evidence"], row["film_id"]))
+    for query, lexemes in queries.items():
+        keys = {f: brute.score(" ".join(lexemes), vectors[f])[1] for f in texts if f not in barred[query]}
+        assert sorted(got.get(query, []))[:4] == sorted((-key, f) for f, key in keys.items() if key > 0)[:4]
