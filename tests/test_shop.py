@@ -134,3 +134,16 @@ def test_profile_term_index_round_trips(spark, shop):
     matches = jobs.profiles_matching_text(spark, shop, "Red den").collect()
     assert [r.customer_id for r in matches] == [1]
     assert jobs.profiles_matching_text(spark, shop, "the").count() == 0
+
+
+def test_a_profile_that_stays_without_text_does_not_stop_an_update(spark):
+    rentals = [(1, 10, 1, "1.00"), (2, 60, 2, "3.00"), (3, 60, 2, "3.00"), (4, 20, 1, "1.00")]
+    history = _history(spark, write_shop(spark, tempfile.mkdtemp(prefix="shop-"), rentals))
+    path = tempfile.mkdtemp(prefix="profiles-") + "/t"
+    maintenance.rebuild_profiles(history.where("rental_id <= 2"), path, check=False)
+    after = maintenance.update_profiles(history, history.where("rental_id > 2").select("customer_id"), path)
+    texts = {r.customer_id: r.all_rentals_description for r in after.collect()}
+    assert texts == {1: "red fox owl den", 2: None}
+    only_null = history.where("film_id = 6").withColumn("customer_id", F.lit(1).cast("long"))
+    with pytest.raises(CheckFailed):
+        maintenance.update_profiles(only_null, only_null.select("customer_id"), path)
