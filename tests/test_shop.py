@@ -147,3 +147,11 @@ def test_a_profile_that_stays_without_text_does_not_stop_an_update(spark):
     only_null = history.where("film_id = 6").withColumn("customer_id", F.lit(1).cast("long"))
     with pytest.raises(CheckFailed):
         maintenance.update_profiles(only_null, only_null.select("customer_id"), path)
+
+
+def test_layouts_and_search_take_customers_without_text(spark):
+    root = write_shop(spark, tempfile.mkdtemp(prefix="shop-"), [(1, 10, 1, "1.00"), (2, 60, 2, "3.00")])
+    layout = {r.customer_id: r.all_rentals_description for r in jobs.profile_key_layout(spark, root).collect()}
+    assert layout == {1: "red fox", 2: None}
+    assert {r.customer_id for r in jobs.profile_term_index(spark, root).collect()} == {1}
+    assert [r.customer_id for r in jobs.profiles_matching_text(spark, root, "fox").collect()] == [1]
