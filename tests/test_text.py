@@ -44,6 +44,12 @@ def test_vectors_sorted_by_lexeme_bytes(spark):
     assert lexemes == sorted(lexemes, key=lambda s: s.encode())
 
 
+def test_vectors_are_built_without_moving_words(spark):
+    docs = spark.range(3).selectExpr("id", "concat('red fox ', id) AS text")
+    plan = term_vectors(docs, "id", "text")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Generate" not in plan
+
+
 def test_film_vectors_match_plain_python(spark, data_dir):
     film = spark.read.parquet(f"{data_dir}/sf0.01/film.parquet")
     got = {
