@@ -212,52 +212,38 @@ def document_chances(weights: Weights, data: np.ndarray, starts: np.ndarray, cla
     return total / np.maximum(sizes, 1)[:, None]
 
 
-def identify(
-    spark: SparkSession,
-    docs: DataFrame,
-    train_docs: int = TRAIN_DOCS,
-    keep: list[str] | None = None,
-    model: tuple[list[str], Weights | None] | None = None,
-) -> DataFrame:
-    """``doc_id, held_out, lang_pred, score`` for every document, after its columns in ``keep``.
-
-    ``model`` is what ``fit`` returned; without it, the labelled documents are learnt from.
-    """
-    languages, weights = model or fit(docs, train_docs)
+def likeliest(model: tuple[list[str], Weights], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's likeliest language and the mean chance of its bytes to be in it."""
+    languages, weights = model
+    data, starts = utf8_buffer(texts)
+    found, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+    for a, b in runs_of_rows(starts, RUN_BYTES):
+        own = starts[a : b + 1]
+        chance = document_chances(weights, data[own[0] : own[-1]], own - own[0], len(languages))
+        found[a:b] = np.array(languages, object)[chance.argmax(1)]
+        score[a:b] = chance.max(1)
+    return found, np.clip(score, 0, 1)
+
+
+def identify(spark: SparkSession, docs: DataFrame, train_docs: int = TRAIN_DOCS) -> DataFrame:
+    """``doc_id, held_out, lang_pred, score`` for every document."""
     # A few thousand numbers, whatever the input.
-    sent = spark.sparkContext.broadcast(weights)
-    keep = ["doc_id"] if keep is None else keep
+    sent = spark.sparkContext.broadcast(fit(docs, train_docs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, starts = utf8_buffer(batch.column(len(keep)))
-            known = np.array(batch.column(len(keep) + 1).to_pylist(), bool) & bool(languages)
+            known = np.array(batch.column(2).to_pylist(), bool)
             found, score = np.full(len(known), UNKNOWN, object), np.zeros(len(known))
-            for a, b in runs_of_rows(starts, RUN_BYTES) if languages else []:
-                own = starts[a : b + 1]
-                chance = document_chances(
-                    sent.value, data[own[0] : own[-1]], own - own[0], len(languages)
-                )
-                found[a:b] = np.array(languages, object)[chance.argmax(1)]
-                score[a:b] = chance.max(1)
+            if sent.value[0]:
+                found, score = likeliest(sent.value, batch.column(1))
             found[~known], score[~known] = UNKNOWN, 0.0
             yield pa.RecordBatch.from_arrays(
-                [
-                    *(batch.column(i) for i in range(len(keep))),
-                    batch.column(len(keep) + 2),
-                    pa.array(found, pa.string()),
-                    pa.array(np.clip(score, 0, 1)),
-                ],
-                [*keep, *PREDICTED.names],
+                [batch.column(0), batch.column(3), pa.array(found, pa.string()), pa.array(score)],
+                ["doc_id", *PREDICTED.names],
             )
 
-    read = docs.select(
-        *keep,
-        F.col("text").alias("_text"),
-        has_letter().alias("_lettered"),
-        held_out(F.col("doc_id")).alias("_held_out"),
-    )
-    return read.mapInArrow(run, T.StructType([*docs.select(*keep).schema, *PREDICTED]))
+    read = docs.select("doc_id", "text", has_letter(), held_out(F.col("doc_id")))
+    return read.mapInArrow(run, T.StructType([docs.schema["doc_id"], *PREDICTED]))
 
 
 def drop_unknown(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -270,7 +256,12 @@ def drop_unknown(spark: SparkSession, docs: DataFrame) -> DataFrame:
     model = fit(docs)
     if not model[0]:
         return docs.where(has_letter())
-    # As one column, whose name clashes with none of the prediction's.
-    rows = docs.select(F.struct("*").alias("_row"), "doc_id", "text")
-    found = identify(spark, rows, keep=["_row"], model=model)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select("_row.*")
+    sent = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("boolean")
+    def is_known(texts: pa.Array) -> pa.Array:
+        found, score = likeliest(sent.value, texts)
+        return pa.array((found != UNKNOWN) & (score >= LEAST_SCORE))
+
+    # Only texts go to Python, and one bit of each comes back: rows stay where they are.
+    return docs.where(has_letter() & is_known("text"))

@@ -390,6 +390,8 @@ def test_language_on_held_out_documents(spark, data_dir, no_docs):
     assert language.drop_unknown(spark, no_docs).columns == no_docs.columns
     stay = language.drop_unknown(spark, docs.withColumn("score", F.lit("clash")))
     assert stay.columns == [*docs.columns, "score"]
+    # Rows stay in Spark; only their texts go to Python.
+    assert "MapInArrow" not in stay._jdf.queryExecution().executedPlan().toString()
     long = F.length("text") > 200
     assert stay.where(long).count() >= 0.998 * docs.where(long).count()
 
