@@ -57,10 +57,7 @@ def approx_recommendations(
     Currently computed exactly with the same plan as the exact job; every
     returned film is one of the customer's true top k.
     """
-    qterms = recommend.profile_query_terms(history, catalog)
-    qinfo = recommend.profile_query_info(history, qterms)
-    seen = history.select(F.col("customer_id").alias("query_id"), "film_id")
-    ranked = recommend.top_k_all(catalog, qterms, qinfo, seen, k, partitions)
+    ranked = recommend.top_k_all(catalog, *recommend.profile_queries(history, catalog), k, partitions)
     return ranked.select(
         F.col("query_id").alias("customer_id"),
         "rank",

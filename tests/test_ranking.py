@@ -149,6 +149,26 @@ def test_bound_pruning_matches_full_join(spark, data_dir, first_prefix):
     assert sorted(map(tuple, pruned.collect())) == sorted(map(tuple, full.collect()))
 
 
+def test_a_profile_is_one_row_however_many_words_its_films_share(spark):
+    """Made-up films and rentals; customer 3 only rented a film without a description."""
+    from marquee.operators import recommend
+
+    texts = {1: "red fox den", 2: "red fox river", 3: None, 4: "the", 5: "red river den"}
+    films = spark.createDataFrame([(i, "", d) for i, d in texts.items()], "film_id long, title string, description string")
+    rented = [(1, 1), (1, 1), (1, 2), (1, 3), (2, 4), (3, 3)]
+    history = spark.createDataFrame(
+        [(c, f, texts[f]) for c, f in rented], "customer_id long, film_id long, description string"
+    )
+    catalog = build_catalog(films)
+    terms, info, seen = recommend.profile_queries(history, catalog)
+    assert {r.query_id: sorted(r.lexemes) for r in terms.collect()} == {1: ["den", "fox", "red", "river"], 2: [], 3: []}
+    assert terms.count() == seen.count() == 3
+    assert sorted(map(tuple, info.collect())) == [(1, False, 4), (2, False, 0), (3, True, 0)]
+    assert {r.query_id: sorted(r.excluded) for r in seen.collect()} == {1: [1, 2, 3], 2: [4], 3: [3]}
+    best = recommend.top_k_all(catalog, terms, info, seen, 2, 4).select("query_id", "rank", "film_id")
+    assert sorted(map(tuple, best.collect())) == [(1, 1, 5), (1, 2, 4), (2, 1, 1), (2, 2, 2), (3, 1, 1), (3, 2, 2)]
+
+
 @pytest.mark.parametrize("array_size", [700, 4_000_000])
 def test_best_films_of_a_cell_equal_plain_python(monkeypatch, array_size):
     """Short and long made-up films, also when arrays hold only a part of the queries or lexemes."""
