@@ -169,6 +169,29 @@ def test_a_profile_is_one_row_however_many_words_its_films_share(spark):
     assert sorted(map(tuple, best.collect())) == [(1, 1, 5), (1, 2, 4), (2, 1, 1), (2, 2, 2), (3, 1, 1), (3, 2, 2)]
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 500_000])
+def test_numbered_lexemes_give_the_films_that_words_give(spark, monkeypatch, broadcast_limit):
+    """Made-up films, some without text or with one word; numbers take the words' place in every list."""
+    from marquee.operators import catalog as cat
+    from marquee.operators import recommend
+
+    monkeypatch.setattr(cat, "BROADCAST_LEXEMES", broadcast_limit)
+    texts = ["red fox den", "red fox river", None, "the", "red river den", "fox", "den of a red fox"]
+    films = _film_table(spark, texts)
+    rented = films.where("film_id IN (1, 3, 4, 6)")
+    history = rented.select((F.col("film_id") % 3).alias("customer_id"), "film_id", "description")
+    words = build_catalog(films)
+    numbers = cat.with_lexeme_numbers(words, 4)
+    found = []
+    for catalog in (words, numbers):
+        terms, info, seen = recommend.profile_queries(history, catalog)
+        best = recommend.top_k_all(catalog, terms, info, seen, 3, 4, 2)
+        found.append((sorted(map(tuple, info.collect())), sorted(map(str, best.collect()))))
+    assert dict(terms.dtypes)["lexemes"] == "array<int>"
+    assert found[0] == found[1]
+    assert numbers.postings.count() == words.postings.count()
+
+
 @pytest.mark.parametrize("array_size", [700, 4_000_000])
 def test_best_films_of_a_cell_equal_plain_python(monkeypatch, array_size):
     """Short and long made-up films, also when arrays hold only a part of the queries or lexemes."""
